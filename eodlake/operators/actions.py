@@ -135,12 +135,11 @@ def sync_corporate_action_events(stored_events: DataFrame, mapped: DataFrame, ru
 
     The last record of a key in processing order wins and replaces ratio, cash
     and payload of every stored row of that key; a key not stored is added once.
-    Output: the event columns, ``created_at`` and ``change``.
+    Output: the stored columns (event columns and ``created_at``) and ``change``.
     """
     incoming = last_per_key(mapped.where(F.col("instrument_id").isNotNull())
                             .select(*EVENT_KEY, *EVENT_UPDATES, *ARRIVAL), EVENT_KEY, ARRIVAL).drop(*ARRIVAL)
-    stored = stored_events.select(*EVENT_COLUMNS, "created_at")
-    return keyed_merge(stored, incoming, EVENT_KEY, EVENT_UPDATES,
+    return keyed_merge(stored_events, incoming, EVENT_KEY, EVENT_UPDATES,
                        insert_defaults={"created_at": F.lit(run_ts).cast("timestamp")})
 
 

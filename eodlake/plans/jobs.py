@@ -394,3 +394,49 @@ def update_research_ready_status(spark: SparkSession, folder: str) -> DataFrame:
     p.build_feature_snapshot(dates)
     return p.update_research_ready_status(dates)
 
+
+
+# -- end-of-day build ------------------------------------------------------------------------------------
+
+DEFAULT_RUN_DATE = dt.date(2025, 6, 2)
+
+
+def eod_run_date(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> DataFrame:
+    from eodlake.plans import eod
+    return eod.eod_run_date(spark, folder, day)
+
+
+def eod_catchup(spark: SparkSession, folder: str, dates=None, end=None, start=None) -> DataFrame:
+    """The build over explicit dates, else the discovered ones (end defaults to the stored calendar's last day)."""
+    from eodlake.plans import eod
+    if dates is None:
+        found = discover_catchup_dates(spark, folder, end=end, start=start)
+        dates = [r["trade_date"] for r in found.select("trade_date").collect()]
+    return eod.eod_catchup(spark, folder, dates)
+
+
+# -- streams ---------------------------------------------------------------------------------------------
+
+def stream_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the price feed as a stream and return the maintained latest bars once it is drained."""
+    from eodlake.sources.store import Store
+    from eodlake.streaming import prices as stream_prices
+    store = Store(spark)
+    stream = stream_prices.price_feed_stream(spark, folder, pattern="price_feed.parquet")
+    query = stream_prices.start_price_bar_stream(stream, store, store.path("_checkpoints/price_bars"))
+    query.awaitTermination()
+    return stream_prices.maintained_bars(store)
+
+
+def stream_action_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the action feed as a stream, merge completed days, and return the events once drained."""
+    from eodlake.streaming import actions as stream_actions
+    p = Pipeline(spark, folder, publish=set())
+    stored = p.stored("action_events")
+    preferred = instruments.preferred_instrument_by_symbol(p.master())
+    stream = stream_actions.action_feed_stream(spark, folder, pattern="action_feed.parquet")
+    query = stream_actions.start_action_event_stream(stream, p.store, stored, preferred,
+                                                     p.store.path("_checkpoints/action_events"), p.run_ts)
+    query.awaitTermination()
+    stream_actions.merge_completed_days(p.store, stored, preferred, p.run_ts, final=True)
+    return stream_actions.maintained_events(p.store).select(*A.EVENT_COLUMNS, "change")

@@ -90,6 +90,12 @@ class Pipeline:
     def weekdays(self, start=SPAN_START, end=SPAN_END) -> DataFrame:
         return date_frame(self.spark, start, end, weekdays_only=True)
 
+    def run_dates(self, start, end) -> DataFrame:
+        """Dates that get a run row: the date itself for a one-day run, else the weekdays of the range."""
+        if as_date(start) == as_date(end):
+            return date_frame(self.spark, start, end)
+        return self.weekdays(start, end)
+
     def master(self) -> DataFrame:
         return self.stored("instrument_master")
 
@@ -114,7 +120,7 @@ class Pipeline:
         out = self.store.replace("market_days_merged", merged)
         self.store.replace("market_days", out.drop("change"))
         incoming = out.where(F.col("change") != "untouched").count()
-        runs = self.weekdays(start, end).select(
+        runs = self.run_dates(start, end).select(
             "trade_date", F.lit("WARNING" if incoming == 0 else "SUCCESS").alias("status"),
             F.lit(incoming).alias("row_count"))
         self.log_runs(runs.withColumnRenamed("trade_date", "target_date"), "sync_market_calendar", "CALENDAR", 1)
@@ -226,7 +232,7 @@ class Pipeline:
         active = self.active()
         raw = prices.ingest_daily_price_raw(normalized, active, self.run_ts, start, end)
         staged = with_date_parts(raw).withColumn("market_part", partition_text(F.col("market_code")))
-        requested = self.weekdays(start, end)
+        requested = self.run_dates(start, end)
         written_pairs = staged.select("market_part", "trade_date").distinct()
         if self._partitioned(name):
             self.store.write_partitions(name, staged, ["market_part", "year", "month", "trade_date"])
@@ -268,7 +274,7 @@ class Pipeline:
         staged = with_date_parts(rows).withColumn("family_part", partition_text(F.col("index_family")))
         self.write_series("index_daily", staged, ["family_part", "year", "month", "trade_date"])
         per_day = rows.groupBy("requested_date").agg(F.count(F.lit(1)).alias("_rows"))
-        runs = (self.weekdays(start, end).withColumnRenamed("trade_date", "requested_date")
+        runs = (self.run_dates(start, end).withColumnRenamed("trade_date", "requested_date")
                 .join(per_day, "requested_date", "left")
                 .select(F.col("requested_date").alias("target_date"),
                         F.when(F.coalesce("_rows", F.lit(0)) == 0, F.lit("FAILED")).otherwise(F.lit("SUCCESS"))
