@@ -38,29 +38,39 @@ def first_present(values: list[Column]) -> Column:
     return F.coalesce(*[present(v) for v in values]) if len(values) > 1 else present(values[0])
 
 
-def parse_double(col: Column) -> Column:
+def parse_double(col: Column, stripped: bool = False) -> Column:
     """Plain decimal text as a double; commas, 'nan', 'inf' and overflow are invalid."""
-    text = strip_ws(col)
+    text = col if stripped else strip_ws(col)
     cast = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return F.when(F.abs(cast) != F.lit(float("inf")), cast)
 
 
-def parse_long(col: Column) -> Column:
+def parse_number_text(text: Column) -> Column:
+    """Trimmed decimal text as a double, before the finiteness check of :func:`finite`."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value, or NULL when it overflowed to infinity."""
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
+
+
+def parse_long(col: Column, stripped: bool = False) -> Column:
     """Decimal text truncated toward zero; NULL when it does not fit a long."""
-    text = strip_ws(col)
+    text = col if stripped else strip_ws(col)
     as_decimal = text.try_cast("decimal(38,10)")
     return F.when(text.rlike(DECIMAL_TEXT), as_decimal.try_cast("long"))
 
 
-def parse_bool(col: Column) -> Column:
-    text = F.lower(strip_ws(col))
+def parse_bool(col: Column, stripped: bool = False) -> Column:
+    text = F.lower(col if stripped else strip_ws(col))
     return (F.when(text.isin(TRUE_WORDS), F.lit(True))
             .when(text.isin(FALSE_WORDS), F.lit(False)))
 
 
-def parse_date(col: Column) -> Column:
+def parse_date(col: Column, stripped: bool = False) -> Column:
     """Year-month-day with '-', with no separator (8 digits) or with '/'."""
-    text = strip_ws(col)
+    text = col if stripped else strip_ws(col)
     return F.coalesce(
         F.when(text.rlike(DASH_DATE), F.try_to_date(text, "y-M-d")),
         F.when(text.rlike(COMPACT_DATE), F.try_to_date(text, "yyyyMMdd")),
@@ -68,9 +78,9 @@ def parse_date(col: Column) -> Column:
     )
 
 
-def parse_time(col: Column) -> Column:
+def parse_time(col: Column, stripped: bool = False) -> Column:
     """H:m:s or H:m, written back as HH:mm:ss."""
-    text = strip_ws(col)
+    text = col if stripped else strip_ws(col)
     stamp = F.coalesce(
         F.when(text.rlike(CLOCK_HMS), F.try_to_timestamp(text, F.lit("H:m:s"))),
         F.when(text.rlike(CLOCK_HM), F.try_to_timestamp(text, F.lit("H:m"))),
@@ -79,7 +89,7 @@ def parse_time(col: Column) -> Column:
 
 
 PARSERS = {
-    "string": lambda c: c,
+    "string": lambda c, stripped=False: c,
     "double": parse_double,
     "long": parse_long,
     "bool": parse_bool,

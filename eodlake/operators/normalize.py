@@ -4,17 +4,17 @@ One ``select`` of native expressions per feed: each field takes the first of its
 names whose value is neither NULL nor '', is parsed by its kind, and adds one to
 ``error_count`` when it is required and absent or present and unparseable.
 Price and index feeds also get ``batch_ok``: no row of the same response has an
-error. The failed-response set is small, so adaptive execution broadcasts it.
+error.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.parse import PARSERS, field_error, first_present
+from eodlake.functions.parse import PARSERS, field_error, finite, first_present, parse_number_text, strip_ws
 from eodlake.sources.feeds import unwrap_feed, unwrap_status_feed
 
 
@@ -101,23 +101,40 @@ ACTION_FIELDS = (
 )
 
 
-def typed_fields(fields, lookup) -> tuple[list[Column], Column]:
-    """Typed columns for ``fields`` and their summed error count.
+def typed_frame(df: DataFrame, fields, lookup, keep: list) -> DataFrame:
+    """``keep`` columns plus each field typed, and the row's ``error_count``.
 
-    ``lookup(name)`` returns the raw text column for one field name.
+    Staged projections: raw text first, then trimmed text, then typed values,
+    then errors. Each stage references the previous one by name, so every regex
+    runs once per value instead of once per use.
     """
-    typed_cols, errors = [], []
-    for field in fields:
-        raw = first_present([lookup(n) for n in field.names])
-        typed = PARSERS[field.kind](raw)
-        errors.append(field_error(raw, typed, field.required))
-        if field.default is not None:
-            typed = F.when(raw.isNull(), F.lit(field.default)).otherwise(typed)
-        typed_cols.append(typed.cast(_CAST[field.kind]).alias(field.name))
+    raw = df.select(*keep, *[first_present([lookup(n) for n in f.names]).alias(f"_raw_{f.name}") for f in fields])
+    keep_cols = [F.col(c) for c in keep]
+    trimmed = raw.select(*keep_cols, *[F.col(f"_raw_{f.name}") for f in fields],
+                         *[strip_ws(F.col(f"_raw_{f.name}")).alias(f"_s_{f.name}") for f in fields
+                           if f.kind != "string"])
+    typed_cols = []
+    for f in fields:
+        if f.kind == "string":
+            typed_cols.append(F.col(f"_raw_{f.name}").alias(f"_t_{f.name}"))
+        elif f.kind == "double":
+            typed_cols.append(parse_number_text(F.col(f"_s_{f.name}")).alias(f"_t_{f.name}"))
+        else:
+            typed_cols.append(PARSERS[f.kind](F.col(f"_s_{f.name}"), stripped=True).alias(f"_t_{f.name}"))
+    typed = trimmed.select(*keep_cols, *[F.col(f"_raw_{f.name}") for f in fields], *typed_cols)
+    typed = typed.select(*keep_cols, *[F.col(f"_raw_{f.name}") for f in fields],
+                         *[finite(F.col(f"_t_{f.name}")).alias(f"_t_{f.name}") if f.kind == "double"
+                           else F.col(f"_t_{f.name}") for f in fields])
+    out_cols, errors = [], []
+    for f in fields:
+        raw_c, typed_c = F.col(f"_raw_{f.name}"), F.col(f"_t_{f.name}")
+        errors.append(field_error(raw_c, typed_c, f.required))
+        value = F.when(raw_c.isNull(), F.lit(f.default)).otherwise(typed_c) if f.default is not None else typed_c
+        out_cols.append(value.cast(_CAST[f.kind]).alias(f.name))
     total = errors[0]
     for e in errors[1:]:
         total = total + e
-    return typed_cols, total.cast("int").alias("error_count")
+    return typed.select(*keep_cols, *out_cols, total.cast("int").alias("error_count"))
 
 
 def _from_columns(df: DataFrame):
@@ -129,32 +146,33 @@ def _from_record(name: str) -> Column:
 
 
 def with_batch_ok(df: DataFrame) -> DataFrame:
-    """Add ``batch_ok``: true when no row of the same response has an error."""
-    failed = (df.where(F.col("error_count") > 0).select("response_id").distinct()
-              .withColumn("_failed", F.lit(True)))
-    return (df.join(failed, "response_id", "left")
-            .withColumn("batch_ok", F.col("_failed").isNull()).drop("_failed"))
+    """Add ``batch_ok``: true when no row of the same response has an error.
+
+    A window over the response keeps the parse to a single pass (a join with the
+    failed-response set would parse every row twice). A window partition is one
+    delivered batch, whose size the vendor's page size bounds.
+    """
+    worst = F.max("error_count").over(Window.partitionBy("response_id"))
+    return df.withColumn("batch_ok", worst == 0)
 
 
 def normalize_price_feed(price_feed: DataFrame) -> DataFrame:
     """One typed bar per delivered price row; repeated rows stay."""
-    cols, errors = typed_fields(PRICE_FIELDS, _from_columns(price_feed))
-    typed = price_feed.select("response_id", "seq", "requested_date", *cols, errors)
+    typed = typed_frame(price_feed, PRICE_FIELDS, _from_columns(price_feed), ["response_id", "seq", "requested_date"])
     return with_batch_ok(typed).select(
         "response_id", "seq", "requested_date", *[f.name for f in PRICE_FIELDS], "error_count", "batch_ok")
 
 
 def normalize_index_feed(index_feed: DataFrame) -> DataFrame:
     """One typed index bar per delivered row; text kept exactly as delivered."""
-    cols, errors = typed_fields(INDEX_FIELDS, _from_columns(index_feed))
-    typed = index_feed.select("response_id", "requested_date", *cols, errors)
+    typed = typed_frame(index_feed, INDEX_FIELDS, _from_columns(index_feed), ["response_id", "requested_date"])
     return with_batch_ok(typed).select(
         "response_id", "requested_date", *[f.name for f in INDEX_FIELDS], "error_count", "batch_ok")
 
 
 def _normalize_records(records: DataFrame, fields, extra: list = ()) -> DataFrame:
-    cols, errors = typed_fields(fields, _from_record)
-    return records.select("response_id", "position", "requested_date", *cols, *extra, errors)
+    keep = ["response_id", "position", "requested_date", *extra]
+    return typed_frame(records, fields, _from_record, keep)
 
 
 def normalize_instrument_records(records: DataFrame) -> DataFrame:
@@ -174,7 +192,9 @@ def normalize_calendar_feed(calendar_feed: DataFrame) -> DataFrame:
 
 
 def normalize_action_records(records: DataFrame) -> DataFrame:
-    return _normalize_records(records, ACTION_FIELDS, [F.col("payload").alias("raw_payload")])
+    out = _normalize_records(records.withColumnRenamed("payload", "raw_payload"), ACTION_FIELDS, ["raw_payload"])
+    return out.select("response_id", "position", "requested_date", *[f.name for f in ACTION_FIELDS], "raw_payload",
+                      "error_count")
 
 
 def normalize_action_feed(action_feed: DataFrame, **status_options) -> DataFrame:

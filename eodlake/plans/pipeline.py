@@ -66,6 +66,7 @@ class Pipeline:
         self.store = store or Store(spark, base={n: getattr(self.tables, n) for n in STORED_TABLES})
         self.run_ts = run_ts or default_run_ts()
         self.feeds = dict(feeds or {})
+        self._memo: dict[str, DataFrame] = {}
 
     def _partitioned(self, name: str) -> bool:
         return self.publish is True or (isinstance(self.publish, set) and name in self.publish)
@@ -103,10 +104,20 @@ class Pipeline:
         return instruments.active_tradable_instruments(self.master())
 
     def normalized_prices(self) -> DataFrame:
-        return normalize.normalize_price_feed(self.feed("price_feed"))
+        """The typed price feed, parsed once per pipeline and kept as a store table."""
+        if "normalized_price_feed" not in self._memo:
+            typed = normalize.normalize_price_feed(self.feed("price_feed"))
+            self._memo["normalized_price_feed"] = self.store.replace(self._scratch("normalized_price_feed"), typed)
+        return self._memo["normalized_price_feed"]
 
     def normalized_index(self) -> DataFrame:
-        return normalize.normalize_index_feed(self.feed("index_feed"))
+        if "normalized_index_feed" not in self._memo:
+            typed = normalize.normalize_index_feed(self.feed("index_feed"))
+            self._memo["normalized_index_feed"] = self.store.replace(self._scratch("normalized_index_feed"), typed)
+        return self._memo["normalized_index_feed"]
+
+    def _scratch(self, name: str) -> str:
+        return f"{name}_{id(self):x}"
 
     def log_runs(self, runs: DataFrame, job_name: str, data_domain: str, order_no: int) -> DataFrame:
         rows = runs.select(F.lit(job_name).alias("job_name"), F.lit(data_domain).alias("data_domain"),

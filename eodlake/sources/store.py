@@ -33,6 +33,8 @@ class Store:
         self.root = (root or new_work_folder(spark, "store")).rstrip("/")
         self.base = dict(base or {})
         self._created: set[str] = set()
+        self._next_run_id: int | None = None
+        self._run_batches = 0
 
     # -- file system -----------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -168,7 +170,10 @@ class Store:
         order_no) order. Run rows are one per date and stage, so the numbering
         window is small.
         """
-        top = self.ledger().agg(F.coalesce(F.max("ingest_run_id"), F.lit(0)).alias("m")).first()["m"]
+        if self._next_run_id is None:
+            self._next_run_id = self.ledger().agg(
+                F.coalesce(F.max("ingest_run_id"), F.lit(0)).alias("m")).first()["m"]
+        top = self._next_run_id
         order = Window.orderBy(F.col("target_date").asc_nulls_first(), "order_no", "job_name")
         rows = (runs.withColumn("ingest_run_id", F.lit(top) + F.row_number().over(order))
                 .select("ingest_run_id", "job_name", "data_domain", "target_date", "status",
@@ -177,9 +182,13 @@ class Store:
                         F.col("row_count").cast("long").alias("row_count"),
                         F.lit(None).cast("string").alias("error_message")))
         target = self.path("run_ledger_appends")
-        rows.coalesce(1).write.mode("append").parquet(target)
+        batch = f"{target}/batch={self._run_batches:06d}"
+        rows.coalesce(1).write.mode("errorifexists").parquet(batch)
+        self._run_batches += 1
         self._created.add(target)
-        return rows
+        written = self.spark.read.parquet(batch)
+        self._next_run_id = written.agg(F.coalesce(F.max("ingest_run_id"), F.lit(top))).first()[0]
+        return written
 
 
 def partition_text(col):
