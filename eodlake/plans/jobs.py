@@ -64,28 +64,32 @@ def classify_event_types(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- price deliveries ---------------------------------------------------------------------------------
 
+def _typed_prices(spark: SparkSession, folder: str) -> tuple[Pipeline, DataFrame]:
+    """The price feed parsed once and stored, so filters on its flags never re-run the parse."""
+    p = Pipeline(spark, folder, publish=set())
+    return p, p.normalized_prices()
+
+
 def latest_price_bar(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.latest_price_bar(normalize.normalize_price_feed(Tables(spark, folder).price_feed))
+    return prices.latest_price_bar(_typed_prices(spark, folder)[1])
 
 
 def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.late_delivery_report(normalize.normalize_price_feed(Tables(spark, folder).price_feed))
+    return prices.late_delivery_report(_typed_prices(spark, folder)[1])
 
 
 def unmapped_price_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return prices.unmapped_price_symbols(normalize.normalize_price_feed(t.price_feed),
-                                         instruments.active_tradable_instruments(t.instrument_master))
+    p, typed = _typed_prices(spark, folder)
+    return prices.unmapped_price_symbols(typed, p.active())
 
 
 def price_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return prices.price_ingest_summary(normalize.normalize_price_feed(t.price_feed),
-                                       instruments.active_tradable_instruments(t.instrument_master))
+    p, typed = _typed_prices(spark, folder)
+    return prices.price_ingest_summary(typed, p.active())
 
 
 def index_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.index_ingest_summary(normalize.normalize_index_feed(Tables(spark, folder).index_feed))
+    return prices.index_ingest_summary(Pipeline(spark, folder, publish=set()).normalized_index())
 
 
 # -- instruments --------------------------------------------------------------------------------------
