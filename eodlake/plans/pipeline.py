@@ -322,7 +322,7 @@ class Pipeline:
     # -- adjustment, universe, features ------------------------------------------------------------
     def build_price_adjustment_factor(self, dates: DataFrame,
                                       factor_version: str = adjust.DEFAULT_FACTOR_VERSION) -> DataFrame:
-        built = adjust.build_price_adjustment_factor(self.daily_bars(), self.stored("action_events"), dates,
+        built = adjust.build_price_adjustment_factor(self.raw_bars(), self.stored("action_events"), dates,
                                                      factor_version)
         stored = self.store.read("price_adjustment_factor")
         key = ["instrument_id", "trade_date", "factor_version"]
@@ -350,7 +350,7 @@ class Pipeline:
 
     def build_daily_price_adjusted(self, dates: DataFrame,
                                    adjustment_version: str = adjust.DEFAULT_FACTOR_VERSION) -> DataFrame:
-        built = adjust.build_daily_price_adjusted(self.daily_bars(), self.factors(), dates, self.run_ts,
+        built = adjust.build_daily_price_adjusted(self.raw_bars(), self.factors(), dates, self.run_ts,
                                                   adjustment_version)
         self.write_series("daily_price_adjusted", with_date_parts(built), ["asset_type", "year", "month", "trade_date"])
         self._log_counts(built, dates, "build_daily_price_adjusted", "ADJUSTED", 7, "trade_date")
@@ -372,7 +372,7 @@ class Pipeline:
                                 min_price: float = U.DEFAULT_MIN_PRICE, min_turnover: float = U.DEFAULT_MIN_TURNOVER,
                                 include_etf: bool = True, instrument_table: DataFrame | None = None) -> DataFrame:
         inst = instrument_table if instrument_table is not None else self.active()
-        built = U.build_universe_snapshot(self.daily_bars(), self.adjusted(), inst, dates, universe_name,
+        built = U.build_universe_snapshot(self.raw_bars(), self.adjusted(), inst, dates, universe_name,
                                           min_price, min_turnover, include_etf)
         self.write_series("universe_snapshot", built, ["universe_name", "snapshot_date"])
         self._log_counts(built, dates, "build_universe_snapshot", "UNIVERSE", 8, "snapshot_date")
@@ -414,7 +414,7 @@ class Pipeline:
             validation = self.spark.createDataFrame([], "trade_date date, result string")
         preflight = ledger.corporate_action_sync_preflight(self.store.ledger(), dates) if require_sync else None
         status = ledger.research_ready_status(
-            dates, self.stored("market_days"), self.active(), self.daily_bars(),
+            dates, self.stored("market_days"), self.active(), self.raw_bars(),
             validation.where(F.col("data_domain") == "DAILY_PRICE") if "data_domain" in validation.columns
             else validation, self.adjusted(), self.feature_snapshot(feature_set_name), preflight)
         status = self.store.replace("research_ready_status_run", status)
