@@ -38,8 +38,12 @@ def rows_of(records, columns, digits: int):
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
+# Run timestamps differ between the two sides by construction.
+CLOCK_COLUMNS = {"ingested_at", "built_at", "created_at"}
+
+
 def assert_same(spark_df, con, sql: str, digits: int = 6):
-    columns = spark_df.columns
+    columns = [c for c in spark_df.columns if c not in CLOCK_COLUMNS]
     got = rows_of([r.asDict() for r in spark_df.collect()], columns, digits)
     rel = con.sql(sql)
     names = rel.columns
