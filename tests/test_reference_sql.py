@@ -10,8 +10,9 @@ from tests.conftest import data_folder
 QUERIES = reference_queries()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, name):
-    folder = data_folder("sf0.01")
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_folder(scale)
     result = getattr(jobs, name)(spark, folder)
     assert_same(result, duck(folder), QUERIES[name])
