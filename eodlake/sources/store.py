@@ -94,9 +94,16 @@ class Store:
         become one huge task.
         """
         target = self.path(name)
-        (df.hint("rebalance", *partition_cols)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(target))
+        key = "spark.sql.adaptive.coalescePartitions.enabled"
+        previous = self.spark.conf.get(key)
+        # Coalescing would fold a small write into one task that writes every folder in turn.
+        self.spark.conf.set(key, "false")
+        try:
+            (df.hint("rebalance", *partition_cols)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_cols).parquet(target))
+        finally:
+            self.spark.conf.set(key, previous)
         self._created.add(target)
 
     def remove_partitions(self, name: str, folders: list[str]) -> list[str]:
