@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 _RESPONSE = "response_id long, requested_date date, received_at timestamp"
 
