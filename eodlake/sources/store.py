@@ -30,6 +30,7 @@ class Store:
         self.base = dict(base or {})
         self._created: set[str] = set()
         self._next_run_id: int | None = None
+        self._made_partitions: dict[str, set[str]] = {}
         self._run_batches = 0
 
     # -- file system -----------------------------------------------------------------
@@ -90,6 +91,7 @@ class Store:
         become one huge task.
         """
         target = self.path(name)
+        before = self._partition_folders(target)
         key = "spark.sql.adaptive.coalescePartitions.enabled"
         previous = self.spark.conf.get(key)
         # Coalescing would fold a small write into one task that writes every folder in turn.
@@ -101,17 +103,35 @@ class Store:
         finally:
             self.spark.conf.set(key, previous)
         self._created.add(target)
+        made = self._partition_folders(target) - before
+        self._made_partitions.setdefault(name, set()).update(made)
+
+    def _partition_folders(self, table: str) -> set[str]:
+        """Relative folders holding data files below ``table`` (a metadata listing, no data read)."""
+        p, fs = self._fs_path(table)
+        if not fs.exists(p):
+            return set()
+        base = p.toUri().getPath().rstrip("/")
+        folders = set()
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            parent = files.next().getPath().getParent().toUri().getPath()
+            if parent != base and "/_" not in parent[len(base):] and "/." not in parent[len(base):]:
+                folders.add(parent[len(base) + 1:])
+        return folders
 
     def remove_partitions(self, name: str, folders: list[str]) -> list[str]:
-        """Remove partition folders (relative to the table) that this store wrote itself."""
+        """Remove partition folders (relative to the table) that this store created itself."""
         removed = []
         table = self.path(name)
-        if table not in self._created:
-            return removed
+        own = self._made_partitions.get(name, set())
         for folder in folders:
+            if folder not in own:
+                continue
             p, fs = self._fs_path(f"{table}/{folder}")
             if fs.exists(p):
                 fs.delete(p, True)
+                own.discard(folder)
                 removed.append(folder)
         return removed
 
