@@ -21,15 +21,19 @@ def valid_bars(normalized: DataFrame) -> DataFrame:
 def latest_price_bar(normalized: DataFrame, with_arrival: bool = False) -> DataFrame:
     """The last delivered valid bar per (trade_date, symbol, market_code), with delivery counts.
 
-    ``max_by`` over the arrival order is a partial aggregate, so re-sent
+    Validity enters the aggregate as a condition rather than a filter: a filter on
+    ``error_count`` would be pushed below the parsing projection and re-run the
+    parse. ``max_by`` over the arrival order is a partial aggregate, so re-sent
     snapshots of a hot symbol are combined map-side before the shuffle.
     """
-    arrival = F.struct("response_id", "seq")
+    valid = F.col("error_count") == 0
+    arrival = F.when(valid, F.struct("response_id", "seq"))
     last = F.max_by(F.struct(*BAR_VALUES, "response_id", "seq"), arrival)
-    agg = (valid_bars(normalized).groupBy(*BAR_KEY)
-           .agg(last.alias("_last"), F.count(F.lit(1)).alias("deliveries"),
-                F.min("requested_date").alias("first_requested"),
-                F.max("requested_date").alias("last_requested")))
+    agg = (normalized.groupBy(*BAR_KEY)
+           .agg(last.alias("_last"), F.count_if(valid).alias("deliveries"),
+                F.min(F.when(valid, F.col("requested_date"))).alias("first_requested"),
+                F.max(F.when(valid, F.col("requested_date"))).alias("last_requested"))
+           .where(F.col("deliveries") > 0))
     cols = [*BAR_KEY, *[F.col(f"_last.{c}").alias(c) for c in BAR_VALUES], "deliveries", "first_requested",
             "last_requested"]
     if with_arrival:
