@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -380,13 +381,25 @@ def discover_catchup_dates(spark: SparkSession, folder: str, end=None, start=Non
 
 
 def discover_dates(t: Tables, end, start=None, include_research_ready=False, include_unsynced=False) -> DataFrame:
+    """Catch-up discovery; when the status tables cannot be read, every weekday of the range."""
     end_d = as_date(end)
     start_d = as_date(start) if start is not None else end_d - dt.timedelta(days=30)
     if start_d > end_d:
         raise ValueError(f"start {start_d} is after end {end_d}")
-    candidates = calendar.open_sessions_in_range(t.market_days, start_d, end_d)
-    return ledger.discover_catchup_dates(candidates, t.ready_status, t.run_ledger, include_research_ready,
-                                         include_unsynced)
+    try:
+        candidates = calendar.open_sessions_in_range(t.market_days, start_d, end_d)
+        return ledger.discover_catchup_dates(candidates, t.ready_status, t.run_ledger, include_research_ready,
+                                             include_unsynced)
+    except AnalysisException:
+        weekdays = calendar.weekday_calendar(t.spark, start_d, end_d).where("is_open")
+        return weekdays.select("trade_date", F.lit("all").alias("reason"))
+
+
+def weekday_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The generated weekday calendar over the days the calendar feed was requested for."""
+    bounds = Tables(spark, folder).calendar_feed.agg(F.min("requested_date").alias("a"),
+                                                     F.max("requested_date").alias("b")).first()
+    return calendar.weekday_calendar(spark, bounds["a"], bounds["b"])
 
 
 def update_research_ready_status(spark: SparkSession, folder: str) -> DataFrame:
