@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 
 import duckdb
@@ -19,9 +20,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value, digits: int):
+def _norm(value, digits: int, column: str = ""):
     if value is None:
         return None
+    if column == "raw_payload" and isinstance(value, str):
+        # Payloads are compared as parsed JSON, not as bytes.
+        return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -34,7 +38,7 @@ def _norm(value, digits: int):
 
 
 def rows_of(records, columns, digits: int):
-    out = [tuple(_norm(r[c], digits) for c in columns) for r in records]
+    out = [tuple(_norm(r[c], digits, c) for c in columns) for r in records]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
