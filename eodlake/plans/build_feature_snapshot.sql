@@ -1,26 +1,3 @@
--- uses: normalized_price_feed, normalized_index_feed, ingested_price_bars, classified_events, universe_rows, feature_panel
+-- uses: normalized_price_feed, normalized_index_feed, ingested_price_bars, classified_events, universe_rows, feature_panel, feature_snapshot_rows
 -- Features of each weekday's included instruments as seen from seven calendar months of history.
-members AS (SELECT DISTINCT snapshot_date AS trade_date, instrument_id FROM universe_rows WHERE exclusion_reason IS NULL),
-lags AS (
-  SELECT instrument_id, trade_date, date_trunc('month', trade_date - INTERVAL 6 MONTH) AS floor_date,
-         lag(trade_date, 5) OVER w AS d5, lag(trade_date, 19) OVER w AS d19, lag(trade_date, 20) OVER w AS d20,
-         lag(trade_date, 60) OVER w AS d60
-  FROM adjusted_series WINDOW w AS (PARTITION BY instrument_id ORDER BY trade_date)
-),
-bench_base AS (
-  SELECT trade_date, lag(trade_date, 20) OVER (ORDER BY trade_date) AS base_date
-  FROM (SELECT DISTINCT trade_date FROM index_codes)
-)
-SELECT p.trade_date AS snapshot_date, 'core_v1' AS feature_set_name, p.instrument_id,
-       CASE WHEN l.d5 >= l.floor_date THEN p.ret_5d END AS ret_5d,
-       CASE WHEN l.d20 >= l.floor_date THEN p.ret_20d END AS ret_20d,
-       CASE WHEN l.d60 >= l.floor_date THEN p.ret_60d END AS ret_60d,
-       CASE WHEN l.d20 >= l.floor_date THEN p.vol_20d END AS vol_20d,
-       CASE WHEN l.d19 >= l.floor_date THEN p.adv_20d END AS adv_20d,
-       coalesce(l.d20 >= l.floor_date, false) AND p.breakout_20d AS breakout_20d,
-       CASE WHEN l.d20 >= l.floor_date AND b.base_date >= l.floor_date THEN p.relative_strength END
-         AS relative_strength_vs_benchmark
-FROM panel p
-JOIN members m ON m.trade_date = p.trade_date AND m.instrument_id = p.instrument_id
-JOIN lags l ON l.instrument_id = p.instrument_id AND l.trade_date = p.trade_date
-LEFT JOIN bench_base b ON b.trade_date = p.trade_date
+SELECT * FROM feature_rows

@@ -1,42 +1,3 @@
--- uses: normalized_price_feed, ingested_price_bars, normalized_index_feed
+-- uses: normalized_price_feed, ingested_price_bars, normalized_index_feed, daily_checks
 -- The daily checks of every weekday (six, or three without bars) and the date's status.
-per_date AS (
-  SELECT trade_date, count(*) AS n, count(*) - count(DISTINCT instrument_id) AS dup,
-         coalesce(sum(CAST(open < 0 AS INT)), 0) + coalesce(sum(CAST(high < 0 AS INT)), 0)
-           + coalesce(sum(CAST(low < 0 AS INT)), 0) + coalesce(sum(CAST(close < 0 AS INT)), 0)
-           + coalesce(sum(CAST(volume < 0 AS INT)), 0) AS neg,
-         count(*) FILTER (WHERE coalesce(high < greatest(open, close, low), false)
-                             OR coalesce(low > least(open, close, high), false)) AS bad
-  FROM ingested_price_bars GROUP BY trade_date
-),
-index_counts AS (
-  SELECT trade_date, count(*) AS n FROM normalized_index_feed
-  WHERE batch_ok AND requested_date BETWEEN DATE '2025-01-02' AND DATE '2026-12-31' GROUP BY trade_date
-),
-expected AS (SELECT count(*) AS e FROM instrument_master WHERE is_tradable AND listing_status = 'ACTIVE'),
-checks AS (
-  SELECT d.trade_date, 'price' AS subject, 'minimum_row_count' AS check_name, coalesce(p.n, 0) AS observed,
-         CASE WHEN coalesce(p.n, 0) < 1 THEN 'WARN' ELSE 'PASS' END AS result
-  FROM check_dates d LEFT JOIN per_date p USING (trade_date)
-  UNION ALL
-  SELECT trade_date, 'price', 'no_duplicate_keys', dup, CASE WHEN dup > 0 THEN 'FAIL' ELSE 'PASS' END
-  FROM per_date JOIN check_dates USING (trade_date)
-  UNION ALL
-  SELECT trade_date, 'price', 'non_negative_columns', neg, CASE WHEN neg > 0 THEN 'FAIL' ELSE 'PASS' END
-  FROM per_date JOIN check_dates USING (trade_date)
-  UNION ALL
-  SELECT trade_date, 'price', 'ohlc_relationship', bad, CASE WHEN bad > 0 THEN 'FAIL' ELSE 'PASS' END
-  FROM per_date JOIN check_dates USING (trade_date)
-  UNION ALL
-  SELECT d.trade_date, 'price', 'expected_coverage', coalesce(p.n, 0),
-         CASE WHEN e.e <= 0 OR coalesce(p.n, 0) / e.e < 0.90 THEN 'WARN' ELSE 'PASS' END
-  FROM check_dates d LEFT JOIN per_date p USING (trade_date) CROSS JOIN expected e
-  UNION ALL
-  SELECT d.trade_date, 'index', 'minimum_row_count', coalesce(x.n, 0),
-         CASE WHEN coalesce(x.n, 0) < 1 THEN 'WARN' ELSE 'PASS' END
-  FROM check_dates d LEFT JOIN index_counts x USING (trade_date)
-)
-SELECT trade_date, 'DAILY_PRICE' AS data_domain, subject, check_name, CAST(observed AS BIGINT) AS observed, result,
-       CASE WHEN bool_or(result = 'FAIL') OVER (PARTITION BY trade_date) THEN 'FAILED'
-            WHEN bool_or(result = 'WARN') OVER (PARTITION BY trade_date) THEN 'WARNING' ELSE 'SUCCESS' END AS status
-FROM checks
+SELECT * FROM daily_checks
