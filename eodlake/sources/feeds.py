@@ -1,9 +1,10 @@
 """Split saved JSON feed responses into one row per delivered record.
 
-Bodies are parsed once into Spark's VARIANT type; array elements keep their
-position, and each object element becomes a ``map<string,string>`` whose values
-are the member texts (strings unchanged, other values as JSON text, JSON null as
-NULL). Nothing leaves the JVM.
+Bodies are parsed into Spark's VARIANT type to find the record array and which
+elements are objects; array elements keep their position, and each object
+element becomes a ``map<string,string>`` of member texts (strings unchanged,
+numbers as written, other values as compact JSON, JSON null as NULL), read with
+Spark's JSON reader. Nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -23,13 +24,25 @@ def _first_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1)
 
 
-def _object_items(elements: Column) -> Column:
-    """Array of (position, record) for the object elements, positions counting every element."""
+def _element_texts(array_text: Column) -> Column:
+    """The elements of a JSON array as JSON text, numbers kept in their written form."""
+    return F.from_json(array_text, "array<string>")
+
+
+def _object_items(elements: Column, texts: Column) -> Column:
+    """Array of (position, record, payload) for the object elements, positions counting every element.
+
+    ``elements`` (VARIANT) decides which elements are objects and gives the
+    payload with members sorted by name; ``texts`` (the same elements as JSON
+    text) gives the record values, so numbers keep the form they were written in.
+    """
     indexed = F.transform(
         elements,
-        lambda x, i: F.struct(i.cast("int").alias("position"),
-                              F.try_variant_get(x, "$", RECORD_TYPE).alias("record"),
-                              F.to_json(x).alias("payload")))
+        lambda x, i: F.struct(
+            i.cast("int").alias("position"),
+            F.when(F.try_variant_get(x, "$", "map<string,variant>").isNotNull(),
+                   F.from_json(F.element_at(texts, i + 1), RECORD_TYPE)).alias("record"),
+            F.to_json(x).alias("payload")))
     return F.filter(indexed, lambda s: s["record"].isNotNull())
 
 
@@ -44,8 +57,10 @@ def unwrap_feed(responses: DataFrame, data_key: str = "data") -> DataFrame:
     as_array = F.try_variant_get(v, "$", "array<variant>")
     under_key = F.try_variant_get(v, _member_path(data_key), "array<variant>")
     elements = F.coalesce(as_array, under_key)
-    staged = responses.select("response_id", "requested_date", elements.alias("_elements"))
-    items = F.when(F.col("_elements").isNotNull(), _object_items(F.col("_elements")))
+    texts = (F.when(as_array.isNotNull(), _element_texts(F.col("body")))
+             .otherwise(_element_texts(F.get_json_object(F.col("body"), f"$.{data_key}"))))
+    staged = responses.select("response_id", "requested_date", elements.alias("_elements"), texts.alias("_texts"))
+    items = F.when(F.col("_elements").isNotNull(), _object_items(F.col("_elements"), F.col("_texts")))
     out = (staged.select("response_id", "requested_date",
                          F.col("_elements").isNotNull().alias("ok"),
                          F.explode(F.coalesce(items, _failed_items())).alias("_item"))
@@ -85,15 +100,18 @@ def unwrap_status_feed(responses: DataFrame, status_key: str = "status",
         status_failed = is_object & status.isNotNull() & ~status.isin(list(success_values))
     else:
         status_failed = F.lit(False)
-    listed = F.coalesce(F.try_variant_get(v, _member_path(list_key), "array<variant>"),
-                        F.try_variant_get(v, _member_path("data"), "array<variant>"))
+    under_list = F.try_variant_get(v, _member_path(list_key), "array<variant>")
+    listed = F.coalesce(under_list, F.try_variant_get(v, _member_path("data"), "array<variant>"))
     elements = (F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
                 .when(is_object & ~status_failed, listed))
+    texts = (F.when(is_array, _element_texts(body))
+             .when(under_list.isNotNull(), _element_texts(F.get_json_object(body, f"$.{list_key}")))
+             .otherwise(_element_texts(F.get_json_object(body, "$.data"))))
     error = (F.when(status_failed, message)
              .when(elements.isNull(), F.lit("unsupported format")))
-    staged = responses.select("response_id", "requested_date", elements.alias("_elements"),
+    staged = responses.select("response_id", "requested_date", elements.alias("_elements"), texts.alias("_texts"),
                               error.alias("error"))
-    items = F.when(F.col("error").isNull(), _object_items(F.col("_elements")))
+    items = F.when(F.col("error").isNull(), _object_items(F.col("_elements"), F.col("_texts")))
     return (staged.select("response_id", "requested_date", F.col("error").isNull().alias("ok"), "error",
                           F.explode(F.coalesce(items, _failed_items())).alias("_item"))
             .select("response_id", "requested_date", F.col("_item.position").alias("position"),
