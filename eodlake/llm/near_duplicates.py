@@ -22,6 +22,9 @@ BANDS = 32
 SKETCH_BITS = 2 * PERMUTATIONS
 #: Two sets at the least similarity differ in a tenth of the sketch bits; six standard deviations more pass.
 SKETCH_SLACK = 6.0
+#: Counters for how frequent shingles are; some share one, which costs time but no link.
+COUNTER_BITS = 16
+COUNTERS = 1 << COUNTER_BITS
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -33,8 +36,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id is kept and has no component. Other columns are ignored.
 
     Texts with equal sets are one class, found by an aggregate. Of the classes that share a band, each is
-    compared with the smallest, and afterwards with the members that those comparisons left in other
-    components, so a large group of copies costs one comparison each and no link between groups is lost.
+    compared with the one that shares most bands, so a large group of copies costs one comparison each.
+    Where this leaves members of a band in several components, an exact prefix join finds the links between them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = materialize(texts.mapInArrow(
@@ -43,33 +46,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     heads = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("head"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")))
-    members = heads.select("head", "n", F.col("sketch")[0].alias("s0"), F.col("sketch")[1].alias("s1"),
-                           F.explode("bands").alias("band"))
-    pivots = members.groupBy("band").agg(
-        F.min(F.struct("head", "n", "s0", "s1")).alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    first = members.join(pivots, "band").select(
-        F.struct("head", "n", "s0", "s1").alias("a"), F.col("pivot").alias("b")
-    ).where(F.col("a.head") > F.col("b.head")).where(_alike("a", "b", percent))
-    links = materialize(_confirmed(first, texts, width, percent))
+    members = heads.select("head", F.explode("bands").alias("band"))
+    shared = materialize(members.join(
+        members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"))
+    sketches = heads.select("head", "n", F.col("sketch")[0].alias("s0"), F.col("sketch")[1].alias("s1")).join(
+        shared.groupBy("head").agg(F.sum("size").alias("degree")), "head")
+    known = materialize(shared.drop("size").join(sketches, "head"))
+    pivots = known.groupBy("band").agg(
+        F.min(F.struct(-F.col("degree"), "head", "n", "s0", "s1")).alias("b"))
+    pairs = known.select("band", F.struct("head", "n", "s0", "s1").alias("a")).join(pivots, "band").where(
+        F.col("a.head") != F.col("b.head")).where(_alike("a", "b", percent))
+    links = materialize(_confirmed(pairs.select("a.head", F.col("b.head").alias("pivot")), texts, width, percent))
     component = connected(links)
-
-    placed = members.join(component, F.col("head") == F.col("node"), "left").select(
-        "band", "head", "n", "s0", "s1", F.coalesce("component", "head").alias("component"))
-    # Bands whose members lie in one component are done; elsewhere the smaller components meet the others.
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"), F.min("head").alias("least"))
-    mixed = sizes.groupBy("band").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"),
-        F.sum("size").alias("members"), F.min("least").alias("pivot")).where("parts > 1 and members > 2")
-    open_bands = placed.join(mixed.select("band", "main", "pivot"), "band").where("head != pivot")
-    side = [F.struct("head", "n", "s0", "s1", "component", "main").alias(x) for x in "ab"]
-    left = open_bands.where("component != main").select("band", side[0])
-    right = open_bands.select("band", side[1])
-    second = left.join(right, "band").where(
-        (F.col("a.component") != F.col("b.component"))
-        & ((F.col("b.component") == F.col("b.main")) | (F.col("a.head") > F.col("b.head")))
-    ).where(_alike("a", "b", percent)).select("a", "b")
-    more = materialize(_confirmed(second, texts, width, percent))
-    if not more.isEmpty():
+    more = _links_between(known, component, texts, width, percent)
+    if more is not None:
         component = connected(links.unionByName(more))
 
     classes = heads.select("digest", "head").join(component, F.col("head") == F.col("node"), "left").select(
@@ -91,13 +81,80 @@ def _alike(a: str, b: str, percent: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of doc ids whose full shingle sets are as similar as asked."""
-    pairs = pairs.select(F.col("a.head").alias("a"), F.col("b.head").alias("b")).distinct()
-    with_a = pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
+    with_a = pairs.toDF("a", "b").distinct().join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
     with_both = with_a.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(
         lambda batches: _similar(batches, width, percent), "a long, b long").distinct()
 
 
+def _links_between(known: DataFrame, component: DataFrame, texts: DataFrame, width: int,
+                   percent: int) -> DataFrame | None:
+    """Links between members of a band that lie in different components; None if no band has such members.
+
+    Two sets of similarity t share at least t / (1 + t) of their joint size. If the shingles of each set are in
+    one common order, the first that two such sets share comes early in both. So a join on early shingles, which
+    also looks at their places, finds every link. Frequent shingles come last, which keeps the join small.
+    """
+    placed = known.select("band", "head").join(component, F.col("head") == F.col("node"), "left").select(
+        "band", "head", F.coalesce("component", "head").alias("component"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    mixed = parts.groupBy("band").agg(
+        F.max(F.struct("size", "component"))["component"].alias("main"), F.sum("size").alias("members"),
+        F.count("*").alias("parts")).where("parts > 1 and members > 2").select("band", "main")
+    # Of two components in a band, at least one isn't the largest: its members look for the others.
+    seekers = placed.join(mixed, "band").groupBy("head", "component").agg(
+        F.max(F.col("component") != F.col("main")).alias("seeks"))
+    opened = materialize(seekers.join(texts, F.col("head") == F.col("doc_id")).select(
+        "head", "component", "seeks", "text"))
+    if opened.isEmpty():
+        return None
+    counts = np.zeros(COUNTERS, np.int64)
+    for slot, count in opened.select("text").mapInArrow(
+            lambda batches: _counted(batches, width), "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+        counts[slot] = count
+    early = materialize(opened.mapInArrow(
+        lambda batches: _early(batches, width, percent, counts),
+        "head long, component long, seeks boolean, shingle long, place long, n long"))
+    a, b = (F.struct("head", "component", "n", "place").alias(side) for side in "ab")
+    rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    pairs = early.where("seeks").select("shingle", a).join(early.select("shingle", b), "shingle").where(
+        (F.col("a.component") != F.col("b.component"))
+        & (rest * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent))
+    return materialize(_confirmed(
+        pairs.select(F.least("a.head", "b.head"), F.greatest("a.head", "b.head")),
+        opened.select(F.col("head").alias("doc_id"), "text"), width, percent))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in blocks(batches):
+        counts += np.bincount(_slots(shingles(batch["text"], width)[0]), minlength=COUNTERS)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+
+
+def _early(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches):
+        hashes, bounds = shingles(batch["text"], width)
+        found, sizes = [], []
+        for i in range(len(batch)):
+            distinct = np.unique(hashes[bounds[i]:bounds[i + 1]])
+            order = np.argsort(counts[_slots(distinct)], kind="stable")
+            found.append(distinct[order[:len(distinct) - -(-len(distinct) * percent // 100) + 1]])
+            sizes.append(len(distinct))
+        lengths = np.array([len(x) for x in found])
+        rows = pa.array(np.repeat(np.arange(len(batch)), lengths))
+        yield pa.RecordBatch.from_arrays([
+            *(batch[name].take(rows) for name in ("head", "component", "seeks")),
+            pa.array(np.concatenate(found).view(np.int64)),
+            pa.array(np.concatenate([np.arange(n) for n in lengths])), pa.array(np.repeat(sizes, lengths)),
+        ], ["head", "component", "seeks", "shingle", "place", "n"])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     draw = np.random.default_rng(20)
     factors = draw.integers(0, 2**32, PERMUTATIONS, np.uint32) | np.uint32(1)
