@@ -29,8 +29,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts back to back, and the offset of each text and of the end; null is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """Bytes of all texts (or binary values) back to back, and the offset of each and of the end; null is empty."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = pc.fill_null(column, b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
@@ -58,12 +59,22 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+class HashSums:
+    """Sums over bytes from which the hash of any span of them follows."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers, self.inverses = _powers(1 << max(21, int(len(data)).bit_length()))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """64-bit hash of each byte span; equal spans have equal hashes wherever they stand."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span; equal spans have equal hashes wherever they stand."""
-    powers, inverses = _powers(1 << max(21, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return HashSums(data).hashes(starts, ends)
 
 
 def _byte_table(lower: bool) -> np.ndarray:
