@@ -22,9 +22,8 @@ BANDS = 32
 SKETCH_BITS = 2 * PERMUTATIONS
 #: Two sets at the least similarity differ in a tenth of the sketch bits; six standard deviations more pass.
 SKETCH_SLACK = 6.0
-#: Counters for how frequent shingles are; some share one, which costs time but no link.
-COUNTER_BITS = 16
-COUNTERS = 1 << COUNTER_BITS
+#: Most counters for how frequent shingles are. Shingles may share one, which costs time but no link.
+MOST_COUNTER_BITS = 22
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -106,12 +105,15 @@ def _links_between(known: DataFrame, component: DataFrame, texts: DataFrame, wid
         F.max(F.col("component") != F.col("main")).alias("seeks"))
     opened = materialize(seekers.join(texts, F.col("head") == F.col("doc_id")).select(
         "head", "component", "seeks", "text"))
-    if opened.isEmpty():
+    documents = opened.count()
+    if not documents:
         return None
-    counts = np.zeros(COUNTERS, np.int64)
-    for slot, count in opened.select("text").mapInArrow(
-            lambda batches: _counted(batches, width), "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = count
+    bits = min(MOST_COUNTER_BITS, 6 + documents.bit_length())
+    summed = opened.select("text").mapInArrow(
+        lambda batches: _counted(batches, width, bits), "slot int, n long").groupBy("slot").agg(
+        F.sum("n").cast("int").alias("n")).toArrow()
+    counts = np.zeros(1 << bits, np.int32)
+    counts[summed["slot"].to_numpy()] = summed["n"].to_numpy()
     early = materialize(opened.mapInArrow(
         lambda batches: _early(batches, width, percent, counts),
         "head long, component long, seeks boolean, shingle long, place long, n long"))
@@ -125,14 +127,14 @@ def _links_between(known: DataFrame, component: DataFrame, texts: DataFrame, wid
         opened.select(F.col("head").alias("doc_id"), "text"), width, percent))
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return (hashes & np.uint64(counters - 1)).astype(np.int64)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
+def _counted(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << bits, np.int64)
     for batch in blocks(batches):
-        counts += np.bincount(_slots(shingles(batch["text"], width)[0]), minlength=COUNTERS)
+        np.add.at(counts, _slots(shingles(batch["text"], width)[0], len(counts)), 1)
     slots = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
 
@@ -143,7 +145,7 @@ def _early(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts:
         found, sizes = [], []
         for i in range(len(batch)):
             distinct = np.unique(hashes[bounds[i]:bounds[i + 1]])
-            order = np.argsort(counts[_slots(distinct)], kind="stable")
+            order = np.argsort(counts[_slots(distinct, len(counts))], kind="stable")
             found.append(distinct[order[:len(distinct) - -(-len(distinct) * percent // 100) + 1]])
             sizes.append(len(distinct))
         lengths = np.array([len(x) for x in found])

@@ -14,14 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from eodlake.llm.texts import HashSums, blocks, gather, mix, utf8
+from eodlake.llm.storage import materialize
+from eodlake.llm.texts import HashSums, blocks, gather, utf8
 
 LENGTH = 50
 GRAM = 20
 #: First letters of stretches that a slice of text has at most.
 LONGEST_SLICE = 1_024
-#: Batches of documents that share a q-gram before its stretches are dealt out one by one.
-CROWDED = 64
+#: Documents that share a q-gram before its stretches are dealt out one by one.
+CROWDED = 256
 SLICE_BYTES = 2_000_000
 
 
@@ -54,27 +55,17 @@ class Stretches:
 
 
 def _grams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(key, gram, place, known) for the q-grams of each document; known: another document of the batch has it too.
-
-    Of those, only the first document of the batch asks for other batches, under the q-gram as key.
-    """
-    for batch in blocks(batches, max_bytes=4_000_000):
+    """(gram, place) for the least q-grams of each document, each gram once a document."""
+    for batch in blocks(batches):
         found = Stretches(batch["text"], length)
         change = np.ones(len(found.buckets), bool)
         change[1:] = (found.buckets[1:] != found.buckets[:-1]) | (found.text[1:] != found.text[:-1])
-        place = batch["place"].to_numpy()[found.text[change]]
-        gram = found.buckets[change]
-        order = np.lexsort([place, gram])
-        gram, place = gram[order], place[order]
-        new_gram = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
-        keep = new_gram | np.append(True, place[1:] != place[:-1])[:len(gram)]
-        gram, place, new_gram = gram[keep], place[keep], new_gram[keep]
-        first = np.flatnonzero(new_gram)
-        known = np.repeat(np.diff(np.append(first, len(gram))) > 1, np.diff(np.append(first, len(gram))))
-        key = np.where(new_gram, gram, mix(gram ^ place.view(np.uint64)))
+        gram, text = found.buckets[change], found.text[change]
+        order = np.lexsort([gram, text])
+        gram, text = gram[order], text[order]
+        keep = np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1]))[:len(gram)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(gram.view(np.int64)), pa.array(place), pa.array(known)],
-            ["key", "gram", "place", "known"])
+            [pa.array(gram[keep].view(np.int64)), batch["place"].take(pa.array(text[keep]))], ["gram", "place"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -112,7 +103,7 @@ def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         row = text[first]
         yield pa.RecordBatch.from_arrays([
             pa.array(keys[first].view(np.int64)), pa.array(place[row]), batch["version"].take(pa.array(row)),
-            pa.array(starts[first] - found.offsets[row]), pa.array(lengths), body,
+            pa.array((starts[first] - found.offsets[row]).astype(np.int32)), pa.array(lengths.astype(np.int32)), body,
         ], ["key", "place", "version", "start", "length", "slice"])
 
 
@@ -190,17 +181,21 @@ def _removed(parts: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
     from_ = np.concatenate([start[row[hit[begins]]] + starts[hit[begins]] - offsets[row[hit[begins]]], start[known]])
     sizes = np.concatenate([ends - begins + length, rows["length"].to_numpy()[known]])
     return pa.RecordBatch.from_arrays([
-        pa.array(place[at]), rows["version"].take(pa.array(at)), pa.array(from_), pa.array(from_ + sizes),
+        pa.array(place[at]), rows["version"].take(pa.array(at)), pa.array(from_, pa.int32()), pa.array(from_ + sizes, pa.int32()),
     ], ["place", "version", "start", "end"])
 
 
-def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         spans, kept = [], []
-        for text, version, found in zip(batch["text"].to_pylist(), batch["version"].to_pylist(), batch["spans"].to_pylist()):
-            data = (text or "").encode()
+        columns = (batch[name].to_pylist() for name in ("text", "version", "spans", "first"))
+        for text, version, found, is_first in zip(*columns):
+            data = text.encode()
             merged: list[list[int]] = []
-            for start, end in sorted((x["start"], x["end"]) for x in found or () if x["version"] == version):
+            cuts = [(x["start"], x["end"]) for x in found or () if x["version"] == version]
+            if not is_first and len(data) >= length:
+                cuts = [(0, len(data))]
+            for start, end in sorted(cuts):
                 while whole_characters and data[start] & 0xC0 == 0x80:
                     start -= 1
                 while whole_characters and end < len(data) and data[end] & 0xC0 == 0x80:
@@ -212,7 +207,7 @@ def _kept(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator
             edges = [0, *(edge for span in merged for edge in span), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             spans.append([{"start": a, "end": b} for a, b in merged])
-        rest = [i for i, name in enumerate(batch.schema.names) if name not in ("text", "version", "spans")]
+        rest = [i for i, name in enumerate(batch.schema.names) if name not in ("text", "version", "spans", "first")]
         yield pa.RecordBatch.from_arrays([
             *(batch.column(i) for i in rest), pa.array([len(x) for x in kept], pa.int64()),
             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
@@ -230,24 +225,27 @@ def without_repeats(docs: DataFrame, *more: Column, length: int = LENGTH, whole_
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place"),
-                        F.xxhash64(text).alias("version"), text.alias("text"), F.struct(F.lit(0).alias("_"), *more).alias("more"))
-    asked = texts.select("place", "text").mapInArrow(
-        lambda batches: _grams(batches, length), "key long, gram long, place long, known boolean")
-    by_key = Window.partitionBy("key")
-    shared = asked.select(
-        "gram", "place", "known", F.min("place").over(by_key).alias("least"), F.max("place").over(by_key).alias("most"),
-        F.count("*").over(by_key).alias("batches")
-    ).where("known or least < most").groupBy("place").agg(
-        F.collect_set("gram").alias("grams"),
-        F.collect_set(F.when(F.col("batches") > CROWDED, F.col("gram"))).alias("crowded"))
-    slices = texts.join(shared, "place").select(*texts.columns, "grams", "crowded").mapInArrow(  # all columns, so that both joins share one exchange
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place")
+    texts = docs.select("doc_id", place, F.hash(text).alias("version"), text.alias("text"),
+                        F.struct(F.lit(0).alias("_"), *more).alias("more"))
+    # A copy of a whole text loses all of it, so only the first of each text goes on.
+    firsts = materialize(docs.select(place, F.sha2(text, 256).alias("digest")).groupBy("digest").agg(
+        F.min("place").alias("place")).select("place").distinct())
+    asked = texts.join(firsts, "place", "left_semi").select("place", "text", "more").mapInArrow(
+        lambda batches: _grams(batches, length), "gram long, place long")
+    # One small row a document, which the window streams; texts never gather under a frequent q-gram.
+    holders = F.count("*").over(Window.partitionBy("gram"))
+    shared = asked.select("gram", "place", holders.alias("holders")).where("holders > 1").groupBy("place").agg(
+        F.collect_list("gram").alias("grams"),
+        F.collect_list(F.when(F.col("holders") > CROWDED, F.col("gram"))).alias("crowded"))
+    slices = texts.join(shared, "place").select(*texts.columns, "grams", "crowded").mapInArrow(
         lambda batches: _slices(batches, length),
-        "key long, place long, version long, start long, length long, slice binary")
+        "key long, place long, version int, start int, length int, slice binary")
     spans = slices.repartition("key").sortWithinPartitions("key").mapInArrow(
-        lambda batches: _spans(batches, length), "place long, version long, start long, end long")
+        lambda batches: _spans(batches, length), "place long, version int, start int, end int")
     per_document = spans.groupBy("place").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
-    return texts.join(per_document, "place", "left").select(*texts.columns, "spans").drop("place").mapInArrow(
-        lambda batches: _kept(batches, whole_characters),
+    found = per_document.join(firsts.withColumn("first", F.lit(True)), "place", "full")
+    return texts.join(found, "place", "left").select(*texts.columns, "spans", "first").drop("place").mapInArrow(
+        lambda batches: _kept(batches, length, whole_characters),
         f"doc_id {kind}, more {texts.schema['more'].dataType.simpleString()}, n_kept long, "
         "spans array<struct<start: long, end: long>>, kept binary")
