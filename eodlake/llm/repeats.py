@@ -18,7 +18,7 @@ from eodlake.llm.storage import materialize
 from eodlake.llm.texts import HashSums, blocks, gather, utf8
 
 LENGTH = 50
-GRAM = 20
+GRAM = 26
 #: First letters of stretches that a slice of text has at most.
 LONGEST_SLICE = 1_024
 #: Documents that share a q-gram before its stretches are dealt out one by one.
@@ -231,7 +231,7 @@ def without_repeats(docs: DataFrame, *more: Column, length: int = LENGTH, whole_
     # A copy of a whole text loses all of it, so only the first of each text goes on.
     firsts = materialize(docs.select(place, F.sha2(text, 256).alias("digest")).groupBy("digest").agg(
         F.min("place").alias("place")).select("place").distinct())
-    asked = texts.join(firsts, "place", "left_semi").select("place", "text", "more").mapInArrow(
+    asked = texts.join(firsts, "place", "left_semi").mapInArrow(  # all columns, as below, so that the joins share one exchange
         lambda batches: _grams(batches, length), "gram long, place long")
     # One small row a document, which the window streams; texts never gather under a frequent q-gram.
     holders = F.count("*").over(Window.partitionBy("gram"))
