@@ -18,7 +18,7 @@ from eodlake.llm.storage import materialize
 from eodlake.llm.texts import HashSums, blocks, gather, utf8
 
 LENGTH = 50
-GRAM = 26
+GRAM = 20
 #: First letters of stretches that a slice of text has at most.
 LONGEST_SLICE = 1_024
 #: Documents that share a q-gram before its stretches are dealt out one by one.
