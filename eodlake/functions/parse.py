@@ -23,9 +23,13 @@ CLOCK_HMS = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 CLOCK_HM = r"^[0-9]{1,2}:[0-9]{1,2}$"
 
 
+#: All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove outer white space, Unicode spaces included."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def present(col: Column) -> Column:
@@ -58,7 +62,7 @@ def finite(value: Column) -> Column:
 def parse_long(col: Column, stripped: bool = False) -> Column:
     """Decimal text truncated toward zero; NULL when it does not fit a long."""
     text = col if stripped else strip_ws(col)
-    as_decimal = text.try_cast("decimal(38,10)")
+    as_decimal = text.try_cast("decimal(38,18)")
     return F.when(text.rlike(DECIMAL_TEXT), as_decimal.try_cast("long"))
 
 

@@ -11,6 +11,8 @@ from eodlake.operators.instruments import INSTRUMENT_KEY
 BAR_VALUES = ["asset_type", "open", "high", "low", "close", "volume", "turnover", "market_cap",
               "shares_outstanding"]
 BAR_KEY = ["trade_date", "symbol", "market_code"]
+CURRENT_VALUES = ["market_code", "open", "high", "low", "close", "volume", "turnover", "market_cap",
+                  "shares_outstanding", "response_id", "seq"]
 DATA_SOURCE = "KRX"
 
 
@@ -45,19 +47,20 @@ def late_delivery_report(normalized: DataFrame) -> DataFrame:
     """Per requested date: bars for earlier trade dates and how many changed the close.
 
     A late row's close is compared with the close of the latest earlier arrival of
-    its key. The window is per bar key, which is one date of one symbol, so even
-    a hot symbol's partitions stay small.
+    its key. Copies of a row arrive together, so they are counted into one row
+    first: each counts as changed if that row does, and the window has fewer rows.
     """
-    rows = valid_bars(normalized)
+    rows = (valid_bars(normalized).groupBy(*BAR_KEY, "response_id", "seq", "requested_date", "close")
+            .agg(F.count(F.lit(1)).alias("_copies")))
     w = Window.partitionBy(*BAR_KEY).orderBy("response_id", "seq")
     prior = rows.withColumn("_prev_close", F.lag("close").over(w)).withColumn(
         "_has_prev", F.lag(F.lit(1)).over(w).isNotNull())
     late = prior.where(F.col("trade_date") < F.col("requested_date"))
     changed = F.col("_has_prev") & ~F.col("close").eqNullSafe(F.col("_prev_close"))
     return (late.groupBy("requested_date")
-            .agg(F.count(F.lit(1)).alias("late_rows"),
+            .agg(F.sum("_copies").alias("late_rows"),
                  F.count_distinct(F.struct(*BAR_KEY)).alias("late_keys"),
-                 F.count_if(changed).alias("changed_close"),
+                 F.sum(F.when(changed, F.col("_copies")).otherwise(0)).alias("changed_close"),
                  F.max(F.datediff("requested_date", "trade_date")).cast("int").alias("max_lag_days")))
 
 
@@ -90,6 +93,23 @@ def ingest_daily_price_raw(normalized: DataFrame, instruments: DataFrame, run_ts
         F.lit(DATA_SOURCE).alias("data_source"), F.lit(run_ts).cast("timestamp").alias("ingested_at"))
 
 
+def delivered_bars(raw: DataFrame) -> DataFrame:
+    """The last delivered bar of each instrument, trade date and requested date, with its number of deliveries."""
+    return (raw.groupBy("trade_date", "instrument_id", "requested_date")
+            .agg(F.max_by(F.struct(*CURRENT_VALUES), F.struct("response_id", "seq")).alias("last"),
+                 F.count_distinct("response_id", "seq").alias("deliveries"))
+            .select("trade_date", "instrument_id", "requested_date", "last.*", "deliveries"))
+
+
+def current_daily_bars(delivered: DataFrame) -> DataFrame:
+    """One bar per trade date and instrument: its last delivery, whichever requested dates brought it."""
+    return (delivered.groupBy("trade_date", "instrument_id")
+            .agg(F.max_by(F.struct(*CURRENT_VALUES), F.struct("response_id", "seq")).alias("last"),
+                 F.sum("deliveries").alias("deliveries"), F.min("requested_date").alias("first_requested"),
+                 F.max("requested_date").alias("last_requested"))
+            .select("trade_date", "instrument_id", "last.*", "deliveries", "first_requested", "last_requested"))
+
+
 def ingest_index_daily(normalized_index: DataFrame, run_ts, start=None, end=None) -> DataFrame:
     """Index bars of accepted batches requested in start..end, stamped with source and time."""
     accepted = in_requested_range(normalized_index, start, end).where(F.col("batch_ok"))

@@ -18,6 +18,7 @@ from eodlake.operators import actions as A
 from eodlake.operators import calendar, features, instruments, ledger, normalize, prices, quality
 from eodlake.plans.pipeline import SPAN_END, SPAN_START, Pipeline
 from eodlake.sources import feeds
+from eodlake.sources.store import Store
 from eodlake.sources.tables import Tables
 
 DEFAULT_SCAN_DATE = dt.date(2025, 6, 2)
@@ -75,6 +76,11 @@ def latest_price_bar(spark: SparkSession, folder: str) -> DataFrame:
     return prices.latest_price_bar(normalize.normalize_price_feed(Tables(spark, folder).price_feed))
 
 
+def current_daily_bars(spark: SparkSession, folder: str, start=None, end=None, store: Store | None = None) -> DataFrame:
+    """The current bars after loading requested dates; given a store, they join what it holds already."""
+    return Pipeline(spark, folder, store=store, publish=set()).current_daily_bars(start, end)
+
+
 def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return prices.late_delivery_report(_typed_prices(spark, folder)[1])
 
@@ -377,6 +383,8 @@ def discover_catchup_dates(spark: SparkSession, folder: str, end=None, start=Non
     t = Tables(spark, folder)
     if end is None:
         end = t.market_days.agg(F.max("trade_date")).first()[0]
+    if end is None:  # an empty calendar has no dates to build
+        return spark.createDataFrame([], "trade_date date, reason string")
     return discover_dates(t, end, start, include_research_ready, include_unsynced)
 
 

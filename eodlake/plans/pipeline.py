@@ -30,6 +30,9 @@ RAW_SCHEMA = ("response_id long, seq int, requested_date date, instrument_id lon
               "open double, high double, low double, close double, volume long, turnover double, "
               "market_cap double, shares_outstanding long, data_source string, ingested_at timestamp, "
               "market_part string, year int, month string, trade_date date")
+DELIVERED_SCHEMA = ("trade_date date, instrument_id long, market_code string, open double, high double, low double, "
+                    "close double, volume long, turnover double, market_cap double, shares_outstanding long, "
+                    "response_id long, seq int, deliveries long, requested_date date")
 INDEX_SCHEMA = ("response_id long, requested_date date, index_code string, index_name string, "
                 "index_family string, open double, high double, low double, close double, volume long, "
                 "turnover double, data_source string, ingested_at timestamp, family_part string, year int, "
@@ -265,6 +268,16 @@ class Pipeline:
         self.log_runs(runs, "ingest_daily_price_raw", "DAILY_PRICE", 3)
         return self.raw_bars(name)
 
+    def current_daily_bars(self, start=None, end=None) -> DataFrame:
+        """Load requested dates and return one current bar per trade date and instrument.
+
+        What each requested date brought is stored apart, so loading a date again replaces just that, loads may
+        come in any order, and a late row changes nothing but the bar of its own key.
+        """
+        raw = prices.ingest_daily_price_raw(self.normalized_prices(), self.active(), self.run_ts, start, end)
+        self.store.write_partitions("delivered_bars", prices.delivered_bars(raw), ["requested_date"])
+        return prices.current_daily_bars(self.store.read_partitions("delivered_bars", DELIVERED_SCHEMA))
+
     def _drop_stale_pairs(self, name: str, written_pairs: DataFrame, requested: DataFrame) -> None:
         """Remove stored (market, date) folders of requested dates that the new write did not cover."""
         stored = self.store.read_partitions(name, RAW_SCHEMA)

@@ -31,7 +31,7 @@ class Store:
         self._created: set[str] = set()
         self._next_run_id: int | None = None
         self._made_partitions: dict[str, set[str]] = {}
-        self._run_batches = 0
+        self._run_batches: int | None = None
 
     # -- file system -----------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -205,6 +205,9 @@ class Store:
                         F.col("row_count").cast("long").alias("row_count"),
                         F.lit(None).cast("string").alias("error_message")))
         target = self.path("run_ledger_appends")
+        if self._run_batches is None:  # a store that is opened again goes on after its last batch
+            stored = [int(name.removeprefix("batch=")) for name in self._children(target) if name.startswith("batch=")]
+            self._run_batches = max(stored, default=-1) + 1
         batch = f"{target}/batch={self._run_batches:06d}"
         rows.coalesce(1).write.mode("errorifexists").parquet(batch)
         self._run_batches += 1
