@@ -1,9 +1,11 @@
 """Removes passages that occur in earlier documents, with suffixes sorted by bucket-pointer refinement.
 
 The text is never sorted as a whole. Each stretch of `length` bytes goes to the bucket of the least q-gram in
-it, by hash; equal stretches have equal q-grams, so they meet. A first pass over these q-grams alone tells
-which buckets hold several documents. Only their stretches are gathered, and within a task their order is
-refined by sorting on the buckets of later offsets, each refinement reusing the ones before.
+it, by hash; equal stretches have equal q-grams, so they meet. The neighbouring stretches of a text that share
+a bucket form a slice. A first pass over the hashes of q-grams and slices alone tells which slices an earlier
+document has as they are, and which buckets hold different slices. Only one copy of each of these is gathered,
+and within a task the order of their stretches is refined by sorting on the buckets of later offsets, each
+refinement reusing the ones before.
 """
 
 from __future__ import annotations
@@ -15,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eodlake.llm.storage import materialize
-from eodlake.llm.texts import HashSums, blocks, gather, utf8
+from eodlake.llm.texts import MULTIPLIER, HashSums, blocks, gather, mix, utf8
 
 LENGTH = 50
 GRAM = 20
 #: First letters of stretches that a slice of text has at most.
 LONGEST_SLICE = 1_024
-#: Documents that share a q-gram before its stretches are dealt out one by one.
+#: Different slices in a bucket before its stretches are dealt out one by one.
 CROWDED = 256
 SLICE_BYTES = 2_000_000
 
@@ -52,37 +54,51 @@ class Stretches:
             at = np.arange(len(self.data) - gram + 1)
             self.sums = sums
             self.buckets = _least(sums.hashes(at, at + gram), length - gram + 1)[self.starts]
+        begins = np.ones(len(self.starts), bool)
+        begins[1:] = (self.buckets[1:] != self.buckets[:-1]) | (self.text[1:] != self.text[:-1])
+        self.first = np.flatnonzero(begins)
+        self.sizes = np.diff(np.append(self.first, len(self.starts)))
+        self.slices = np.zeros(0, np.uint64)
+        if len(self.first):
+            at = self.starts[self.first]
+            self.slices = self.sums.hashes(at, at + self.sizes + length - 1)
+
+    def listed(self, slices: pa.Array) -> np.ndarray:
+        """For each stretch, whether the list of its own text names its slice."""
+        of_text = np.repeat(np.arange(len(slices)), np.diff(slices.offsets.to_numpy()))
+        wanted = np.unique(_within(slices.flatten().to_numpy().view(np.uint64), of_text))
+        return np.repeat(_isin(_within(self.slices, self.text[self.first]), wanted), self.sizes)
+
+
+def _within(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes that also depend on the number of the text."""
+    return mix(hashes + text.astype(np.uint64) * np.uint64(MULTIPLIER))
 
 
 def _grams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(gram, place) for the least q-grams of each document, each gram once a document."""
+    """(gram, slice, place) for the slices of each document, each once a document."""
     for batch in blocks(batches):
         found = Stretches(batch["text"], length)
-        change = np.ones(len(found.buckets), bool)
-        change[1:] = (found.buckets[1:] != found.buckets[:-1]) | (found.text[1:] != found.text[:-1])
-        gram, text = found.buckets[change], found.text[change]
-        order = np.lexsort([gram, text])
-        gram, text = gram[order], text[order]
-        keep = np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1]))[:len(gram)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(gram[keep].view(np.int64)), batch["place"].take(pa.array(text[keep]))], ["gram", "place"])
+        text = found.text[found.first]
+        once = np.sort(np.unique(_within(found.slices, text), return_index=True)[1])  # in order, places compress well
+        yield pa.RecordBatch.from_arrays([
+            pa.array(found.buckets[found.first][once].view(np.int64)), pa.array(found.slices[once].view(np.int64)),
+            batch["place"].take(pa.array(text[once]))], ["gram", "slice", "place"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Slices of text that hold the stretches of shared buckets, under the key of the bucket.
+    """Slices of text whose bucket holds others, under the key of the bucket.
 
-    In a crowded bucket each stretch is a slice with its own key. A stretch that an earlier document of the
-    batch has goes no further: it comes out without text, as removed.
+    In a crowded bucket each stretch is a slice with its own key. A stretch that an earlier document is known to
+    have goes no further: it comes out without text, as removed.
     """
     for batch in blocks(batches, max_bytes=2_000_000):
         found = Stretches(batch["text"], length)
-        shared = np.unique(batch["grams"].flatten().to_numpy().view(np.uint64))
-        crowded = np.unique(batch["crowded"].flatten().to_numpy().view(np.uint64))
-        which = np.flatnonzero(_isin(found.buckets, shared))
+        copied, open_ones, crowded = (found.listed(batch[name]) for name in ("copied", "open", "crowded"))
+        which = np.flatnonzero(copied | open_ones)
         starts, text, keys = found.starts[which], found.text[which], found.buckets[which]
-        alone = _isin(keys, crowded)
+        known, alone = copied[which], crowded[which]
         place = batch["place"].to_numpy()
-        known = np.zeros(len(starts), bool)
         if alone.any():
             single = starts[alone]
             keys[alone] = found.sums.hashes(single, single + length)
@@ -232,13 +248,15 @@ def without_repeats(docs: DataFrame, *more: Column, length: int = LENGTH, whole_
     firsts = materialize(docs.select(place, F.sha2(text, 256).alias("digest")).groupBy("digest").agg(
         F.min("place").alias("place")).select("place").distinct())
     asked = texts.join(firsts, "place", "left_semi").mapInArrow(  # all columns, as below, so that the joins share one exchange
-        lambda batches: _grams(batches, length), "gram long, place long")
-    # One small row a document, which the window streams; texts never gather under a frequent q-gram.
-    holders = F.count("*").over(Window.partitionBy("gram"))
-    shared = asked.select("gram", "place", holders.alias("holders")).where("holders > 1").groupBy("place").agg(
-        F.collect_list("gram").alias("grams"),
-        F.collect_list(F.when(F.col("holders") > CROWDED, F.col("gram"))).alias("crowded"))
-    slices = texts.join(shared, "place").select(*texts.columns, "grams", "crowded").mapInArrow(
+        lambda batches: _grams(batches, length), "gram long, slice long, place long").repartition("gram")  # serves both windows
+    # One small row a slice, which the windows stream; texts never gather under a frequent q-gram.
+    first = F.col("place") == F.min("place").over(Window.partitionBy("gram", "slice"))
+    kinds = F.sum(F.col("first").cast("long")).over(Window.partitionBy("gram"))
+    listed = lambda condition: F.collect_list(F.when(condition, F.col("slice")))
+    shared = asked.withColumn("first", first).withColumn("kinds", kinds).where("kinds > 1 or not first").groupBy("place").agg(
+        listed(~F.col("first")).alias("copied"), listed(F.col("first")).alias("open"),
+        listed(F.col("first") & (F.col("kinds") > CROWDED)).alias("crowded"))
+    slices = texts.join(shared, "place").select(*texts.columns, "copied", "open", "crowded").mapInArrow(
         lambda batches: _slices(batches, length),
         "key long, place long, version int, start int, length int, slice binary")
     spans = slices.repartition("key").sortWithinPartitions("key").mapInArrow(
