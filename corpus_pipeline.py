@@ -32,10 +32,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that earlier documents have; characters that a cut would split go as a whole."""
-    left = without_repeats(docs, *(F.col(f"`{name}`") for name in docs.columns), whole_characters=True)
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("text", "n_chars")]
+    left = without_repeats(docs, *others, whole_characters=True)
     text = F.col("kept").cast("string")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return left.select(*(new.get(name, F.col(f"more.`{name}`")).alias(name) for name in docs.columns))
+    return left.select(*(new[name].alias(name) if name in new else F.col(f"more.`{name}`") for name in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eodlake.llm.storage import materialize
@@ -23,8 +24,8 @@ LENGTH = 50
 GRAM = 20
 #: First letters of stretches that a slice of text has at most.
 LONGEST_SLICE = 1_024
-#: Different slices in a bucket before its stretches are dealt out one by one.
-CROWDED = 256
+#: Different slices in a bucket before its stretches are dealt out one by one. So many take 4 MB at most.
+CROWDED = 4_096
 SLICE_BYTES = 2_000_000
 
 
@@ -75,9 +76,27 @@ def _within(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(hashes + text.astype(np.uint64) * np.uint64(MULTIPLIER))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses the texts, which pass an exchange that several steps read."""
+    compressor = zstandard.ZstdCompressor()
+    for batch in batches:
+        yield _with_text(batch, pa.array([compressor.compress(text.encode()) for text in batch["text"].to_pylist()], pa.binary()))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in batches:
+        yield _with_text(batch, pa.array([decompressor.decompress(x) for x in batch["text"].to_pylist()], pa.large_binary()))
+
+
+def _with_text(batch: pa.RecordBatch, text: pa.Array) -> pa.RecordBatch:
+    at = batch.schema.get_field_index("text")
+    return batch.set_column(at, "text", text)
+
+
 def _grams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(gram, slice, place) for the slices of each document, each once a document."""
-    for batch in blocks(batches):
+    for batch in blocks(_unpacked(batches)):
         found = Stretches(batch["text"], length)
         text = found.text[found.first]
         once = np.sort(np.unique(_within(found.slices, text), return_index=True)[1])  # in order, places compress well
@@ -92,7 +111,7 @@ def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     In a crowded bucket each stretch is a slice with its own key. A stretch that an earlier document is known to
     have goes no further: it comes out without text, as removed.
     """
-    for batch in blocks(batches, max_bytes=2_000_000):
+    for batch in blocks(_unpacked(batches)):
         found = Stretches(batch["text"], length)
         copied, open_ones, crowded = (found.listed(batch[name]) for name in ("copied", "open", "crowded"))
         which = np.flatnonzero(copied | open_ones)
@@ -202,11 +221,10 @@ def _removed(parts: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
 
 
 def _kept(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(_unpacked(batches)):
         spans, kept = [], []
         columns = (batch[name].to_pylist() for name in ("text", "version", "spans", "first"))
-        for text, version, found, is_first in zip(*columns):
-            data = text.encode()
+        for data, version, found, is_first in zip(*columns):
             merged: list[list[int]] = []
             cuts = [(x["start"], x["end"]) for x in found or () if x["version"] == version]
             if not is_first and len(data) >= length:
@@ -244,6 +262,9 @@ def without_repeats(docs: DataFrame, *more: Column, length: int = LENGTH, whole_
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place")
     texts = docs.select("doc_id", place, F.hash(text).alias("version"), text.alias("text"),
                         F.struct(F.lit(0).alias("_"), *more).alias("more"))
+    more_kind = texts.schema["more"].dataType.simpleString()
+    texts = texts.mapInArrow(_packed, f"doc_id {kind}, place long, version int, text binary, more {more_kind}").where(
+        "place is not null")  # always so; with it said, all joins below read one exchange
     # A copy of a whole text loses all of it, so only the first of each text goes on.
     firsts = materialize(docs.select(place, F.sha2(text, 256).alias("digest")).groupBy("digest").agg(
         F.min("place").alias("place")).select("place").distinct())
@@ -265,5 +286,5 @@ def without_repeats(docs: DataFrame, *more: Column, length: int = LENGTH, whole_
     found = per_document.join(firsts.withColumn("first", F.lit(True)), "place", "full")
     return texts.join(found, "place", "left").select(*texts.columns, "spans", "first").drop("place").mapInArrow(
         lambda batches: _kept(batches, length, whole_characters),
-        f"doc_id {kind}, more {texts.schema['more'].dataType.simpleString()}, n_kept long, "
+        f"doc_id {kind}, more {more_kind}, n_kept long, "
         "spans array<struct<start: long, end: long>>, kept binary")
