@@ -65,8 +65,8 @@ def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train(docs: DataFrame, rows_per_language: int = 1_000, landmarks: int = 400) -> LanguageModel:
     """Learns from the columns text and lang of docs; rows where either is null or text is empty don't count.
 
-    At most about rows_per_language texts of each language are used, drawn by a hash, and of each a segment of
-    2,000 bytes at a random place. If no row is left, the model knows no language.
+    About rows_per_language texts of each language are used, drawn row by row, so that a large group of copies
+    adds no more than its share, and of each a segment of 2,000 characters at a random place. If no row is left, the model knows no language.
     """
     labelled = docs.where("text is not null and lang is not null and text != ''").select("lang", "text")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -74,7 +74,7 @@ def train(docs: DataFrame, rows_per_language: int = 1_000, landmarks: int = 400)
         return LanguageModel([], np.zeros((1 << SLOT_BITS, 0), np.float32), np.zeros(0))
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n))),
                          F.col("lang"))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select(
+    drawn = labelled.where(F.rand(1) < share).select(
         "lang", F.expr(f"substring(text, 1 + pmod(xxhash64(text, 1), greatest(1, length(text) - {SEGMENT_BYTES})), "
                        f"{SEGMENT_BYTES})").alias("text")).toArrow().combine_chunks()
     order = np.lexsort([drawn["text"].to_numpy(), drawn["lang"].to_numpy()])
