@@ -1,7 +1,8 @@
 """License notices in texts, found by conditional compression.
 
 A block of text that repeats a notice compresses far better when the compressor has that notice as its
-dictionary. Notices are ranked by how much smaller they make a block; the best are confirmed word by word.
+dictionary. Notices are ranked by how much smaller they make a block; those that save bytes are confirmed word
+by word, because short notices can save less than longer ones of similar wording.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ NOTICES = [
 ]
 #: Every notice has one of these, so text without them needs no compression.
 CUES = "licen[sc]e|permission is|redistribution and use|public domain"
-RANKED = 3
 #: Words that may differ, as a share of the notice's; rounded down.
 MOST_CHANGED = 0.1
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -70,7 +70,7 @@ class NoticeFinder:
             whole = len(self.plain.compress(data))
             saved = [whole - len(compressor.compress(data)) for compressor in self.with_notice]
             best = None
-            for i in sorted(range(len(saved)), key=lambda i: -saved[i])[:RANKED]:
+            for i in sorted((i for i, size in enumerate(saved) if size > 0), key=lambda i: -saved[i]):
                 place = self._confirm(i, block, cue.start() - start)
                 if place and (best is None or (place[2], -len(self.words[i])) < best[:2]):
                     best = place[2], -len(self.words[i]), i, place

@@ -152,10 +152,14 @@ def test_fingerprints(docs, texts):
 def test_licenses(spark):
     rows = [(1, "Text.\nLicensed under  the\nApache License, Version 2.0. More text"), (2, "the license of a poet"),
             (3, None), (4, ""), (5, "RELEASED UNDER THE MIT LICENSE."), (6, "This work is licensed under the GNU "
-             "General Public License, version 3. Licensed under CC BY-NC 4.0."), (1, "x")]
+             "General Public License, version 3. Licensed under CC BY-NC 4.0."), (1, "x"),
+            # Made-up prose in which longer notices save more bytes than the one that is there.
+            (7, "Anwhin erheeror fromanshstha thedtior the edaten to the restnt haonon erre.\n"
+                "Licensed under the Apache License, Version 2.0.")]
     found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license, r.changed_words) for r in found) == [
-        (1, "Apache-2.0", 0), (5, "MIT", 0), (6, "CC-BY-NC-4.0", 0), (6, "GPL-3.0-only", 0)]
+        (1, "Apache-2.0", 0), (5, "MIT", 0), (6, "CC-BY-NC-4.0", 0), (6, "GPL-3.0-only", 0),
+        (7, "Apache-2.0", 0)]
 
 
 def test_url_verdicts_equal_reference_sql(spark):
