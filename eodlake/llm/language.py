@@ -62,6 +62,13 @@ def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return presence, sizes, row
 
 
+def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Presence of n-grams in each segment, scaled to length one, and the segments' text numbers."""
+    presence, _, row = _presence(texts)
+    presence /= np.maximum(np.sqrt(presence.sum(1)), 1)[:, None]
+    return presence, row
+
+
 def train(docs: DataFrame, rows_per_language: int = 1_000, landmarks: int = 400) -> LanguageModel:
     """Learns from the columns text and lang of docs; rows where either is null or text is empty don't count.
 
@@ -80,14 +87,18 @@ def train(docs: DataFrame, rows_per_language: int = 1_000, landmarks: int = 400)
     order = np.lexsort([drawn["text"].to_numpy(), drawn["lang"].to_numpy()])
     drawn = drawn.take(pa.array(np.random.default_rng(1).permutation(order)))
     languages = sorted(counts)
-    presence, _, row = _presence(pa.array(drawn["text"].to_pylist(), pa.string()))
-    presence /= np.maximum(np.sqrt(presence.sum(1)), 1)[:, None]
-    marks = presence[:landmarks]
+    texts, spoken = pa.array(drawn["text"].to_pylist(), pa.string()), np.array(drawn["lang"].to_pylist())
+    marks = _normalised(texts[:landmarks])[0][:landmarks]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     used = values > 1e-6 * values[-1]
     to_features = vectors[:, used] / np.sqrt(values[used])
-    features = presence @ marks.T @ to_features
-    spoken = np.array(languages)[None, :] == np.array(drawn["lang"].to_pylist())[row][:, None]
+    features, languages_of = [], []
+    for start in range(0, len(texts), landmarks):  # the presence matrix of all texts would fill the driver
+        presence, row = _normalised(texts[start:start + landmarks])
+        features.append(presence @ marks.T @ to_features)
+        languages_of.append(spoken[start + row])
+    features = np.concatenate(features)
+    spoken = np.array(languages)[None, :] == np.concatenate(languages_of)[:, None]
     weight = np.sqrt(1 / np.maximum(spoken.sum(0), 1))[spoken.argmax(1)][:, None]  # languages count alike
     inputs = np.concatenate([features, np.ones((len(features), 1))], 1) * weight
     penalty = np.eye(inputs.shape[1]) * RIDGE
