@@ -18,7 +18,9 @@ def as_date(value) -> dt.date:
 
 def date_frame(spark: SparkSession, start, end, weekdays_only: bool = False,
                name: str = "trade_date") -> DataFrame:
-    """One row per day from start to end inclusive; empty when start is after end."""
+    """One row per day from start to end inclusive; empty when start is after end or one of them is None."""
+    if start is None or end is None:
+        return spark.createDataFrame([], f"{name} date")
     start_d, end_d = as_date(start), as_date(end)
     if start_d > end_d:
         return spark.createDataFrame([], f"{name} date")

@@ -1,6 +1,10 @@
 -- uses: disclosure_records
 -- Per calendar day of the span: status and counts of records, mapped, inserted, updated and skipped.
-days AS (SELECT CAST(d AS DATE) AS requested_date FROM range(DATE '2025-01-02', DATE '2027-01-01', INTERVAL 1 DAY) t(d)),
+days AS (
+  SELECT CAST(unnest(generate_series(min(requested_date), max(requested_date), INTERVAL 1 DAY)) AS DATE) AS requested_date
+  FROM (SELECT requested_date FROM action_feed UNION ALL SELECT requested_date FROM price_feed
+        UNION ALL SELECT requested_date FROM index_feed)
+),
 firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY instrument_id, event_type, source, announce_date, ex_date, effective_date

@@ -21,8 +21,7 @@ from eodlake.operators.merge import keyed_merge
 from eodlake.sources.store import Store, partition_text
 from eodlake.sources.tables import Tables
 
-SPAN_START = dt.date(2025, 1, 2)
-SPAN_END = dt.date(2026, 12, 31)
+MARKET_FEEDS = ("price_feed", "index_feed")
 STORED_TABLES = ["instrument_master", "action_events", "market_days", "run_ledger", "ready_status"]
 DAILY_MARKETS = ["KOSPI", "KOSDAQ", "ETF"]
 
@@ -70,6 +69,7 @@ class Pipeline:
         self.run_ts = run_ts or default_run_ts()
         self.feeds = dict(feeds or {})
         self._memo: dict[str, DataFrame] = {}
+        self._requested: dict[str, tuple] = {}
 
     def _partitioned(self, name: str) -> bool:
         return self.publish is True or (isinstance(self.publish, set) and name in self.publish)
@@ -91,12 +91,30 @@ class Pipeline:
     def stored(self, name: str) -> DataFrame:
         return self.store.read(name)
 
-    def weekdays(self, start=SPAN_START, end=SPAN_END) -> DataFrame:
-        return date_frame(self.spark, start, end, weekdays_only=True)
+    def requested_span(self, start=None, end=None, feeds: tuple[str, ...] = MARKET_FEEDS) -> tuple:
+        """start and end, each by default the first or last date that any of the feeds was requested for.
+
+        Feeds without rows have no such dates, so the default is None then.
+        """
+        if start is None or end is None:
+            for name in set(feeds) - set(self._requested):
+                self._requested[name] = tuple(self.feed(name).agg(
+                    F.min("requested_date"), F.max("requested_date")).first())
+            known = [self._requested[name] for name in feeds if self._requested[name][0] is not None]
+            start = min((first for first, _ in known), default=None) if start is None else start
+            end = max((last for _, last in known), default=None) if end is None else end
+        return start, end
+
+    def action_span(self, start=None, end=None) -> tuple:
+        """Days of a corporate-action sync; those on which only the market feeds were requested count as days without records."""
+        return self.requested_span(start, end, ("action_feed", *MARKET_FEEDS))
+
+    def weekdays(self, start=None, end=None) -> DataFrame:
+        return date_frame(self.spark, *self.requested_span(start, end), weekdays_only=True)
 
     def run_dates(self, start, end) -> DataFrame:
         """Dates that get a run row: the date itself for a one-day run, else the weekdays of the range."""
-        if as_date(start) == as_date(end):
+        if start is not None and end is not None and as_date(start) == as_date(end):
             return date_frame(self.spark, start, end)
         return self.weekdays(start, end)
 
@@ -181,14 +199,14 @@ class Pipeline:
     def disclosure_records(self) -> DataFrame:
         return A.disclosure_records(self.feed("action_feed"))
 
-    def mapped_disclosures(self, start=SPAN_START, end=SPAN_END) -> DataFrame:
-        days = date_frame(self.spark, start, end)
+    def mapped_disclosures(self, start=None, end=None) -> DataFrame:
+        days = date_frame(self.spark, *self.action_span(start, end))
         preferred = instruments.preferred_instrument_by_symbol(self.master())
         return A.mapped_disclosures(self.disclosure_records(), preferred, days)
 
-    def sync_corporate_action_events(self, start=SPAN_START, end=SPAN_END, log: bool = True) -> DataFrame:
+    def sync_corporate_action_events(self, start=None, end=None, log: bool = True) -> DataFrame:
         records = self.disclosure_records()
-        days = date_frame(self.spark, start, end)
+        days = date_frame(self.spark, *self.action_span(start, end))
         preferred = instruments.preferred_instrument_by_symbol(self.master())
         mapped = A.mapped_disclosures(records, preferred, days)
         stored = self.stored("action_events")
@@ -201,16 +219,17 @@ class Pipeline:
                           "sync_corporate_action_events", "CORPORATE_ACTION", 0)
         return merged
 
-    def action_sync_summary(self, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    def action_sync_summary(self, start=None, end=None) -> DataFrame:
         records = self.disclosure_records()
-        days = date_frame(self.spark, start, end)
+        days = date_frame(self.spark, *self.action_span(start, end))
         preferred = instruments.preferred_instrument_by_symbol(self.master())
         mapped = A.mapped_disclosures(records, preferred, days)
         return A.action_sync_summary(records, mapped, self.stored("action_events"), days)
 
-    def corporate_action_catchup(self, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    def corporate_action_catchup(self, start=None, end=None) -> DataFrame:
         """Days from the first unprocessed or failed one, stopping after the first failure."""
-        resume = self.resume_day("sync_corporate_action_events", start, end)
+        start, end = self.action_span(start, end)
+        resume = None if start is None or end is None else self.resume_day("sync_corporate_action_events", start, end)
         if resume is None:
             return self.spark.createDataFrame(
                 [], "requested_date date, status string, mapped long, inserted long, updated long, overall string")
@@ -238,8 +257,9 @@ class Pipeline:
         return first
 
     # -- prices and index --------------------------------------------------------------------------
-    def ingest_daily_price_raw(self, start=SPAN_START, end=SPAN_END, name: str = "daily_price_raw") -> DataFrame:
+    def ingest_daily_price_raw(self, start=None, end=None, name: str = "daily_price_raw") -> DataFrame:
         """Write mapped bars by market, year, month and date; quarantine failed batches; log runs."""
+        start, end = self.requested_span(start, end, ("price_feed",))
         normalized = self.normalized_prices()
         in_range = prices.in_requested_range(normalized, start, end)
         self.store.write_partitions("price_quarantine", in_range.where(~F.col("batch_ok")), ["requested_date"])
@@ -293,7 +313,8 @@ class Pipeline:
     def raw_bars(self, name: str = "daily_price_raw") -> DataFrame:
         return self.read_series(name, RAW_SCHEMA)
 
-    def ingest_index_daily(self, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    def ingest_index_daily(self, start=None, end=None) -> DataFrame:
+        start, end = self.requested_span(start, end, ("index_feed",))
         rows = prices.ingest_index_daily(self.normalized_index(), self.run_ts, start, end)
         staged = with_date_parts(rows).withColumn("family_part", partition_text(F.col("index_family")))
         self.write_series("index_daily", staged, ["family_part", "year", "month", "trade_date"])
