@@ -7,6 +7,7 @@ node, from the scores of the nodes above it; the count of tokens in the best spl
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from eodlake.llm.texts import HashSums, blocks, gather, span_hashes, utf8, word_spans
 
-#: Longer words are counted in parts, of a quarter as many characters.
-LONGEST_WORD = 256
+#: Longer words (in bytes) are split one after another; few of them have common beginnings.
+LONGEST_IN_TRIE = 256
+#: Places of long words whose pieces are looked up together.
+PLACES_TOGETHER = 1 << 18
 FILTER_BITS = 20
 WORD_START = "▁"
 
@@ -102,11 +105,44 @@ def tokens_of_words(words: pa.Array, pieces: Pieces) -> np.ndarray:
     return found
 
 
+def tokens_of_long_words(words: pa.Array, pieces: Pieces) -> np.ndarray:
+    """As tokens_of_words, for non-empty words of any length: only the scores that a piece can reach are kept."""
+    data, offsets = utf8(words)
+    sums = HashSums(data)
+    scores, tokens = deque([0.0], pieces.longest), deque([0], pieces.longest)
+    found = []
+    for low in range(0, len(data), PLACES_TOGETHER):
+        ends = np.arange(low, min(low + PLACES_TOGETHER, len(data))) + 1
+        room = ends - offsets[np.searchsorted(offsets, ends) - 1]
+        hits = []
+        for size in range(1, pieces.longest + 1):
+            fits = np.flatnonzero(room >= size)
+            hit, gain = pieces.find(sums.hashes(ends[fits] - size, ends[fits]))
+            hits.append((fits[hit], np.full(len(hit), size), gain))
+        place, sizes, gains = map(np.concatenate, zip(*hits))
+        order = np.argsort(place, kind="stable")
+        bounds = np.searchsorted(place[order], np.arange(len(ends) + 1)).tolist()
+        sizes, gains = sizes[order].tolist(), gains[order].tolist()
+        for i, begins in enumerate((room == 1).tolist()):
+            if begins:
+                found.append(tokens[-1])
+                scores.append(0.0)
+                tokens.append(0)
+            best, count = scores[-1] + pieces.single_byte, tokens[-1] + 1
+            for k in range(bounds[i], bounds[i + 1]):
+                total, number = scores[-sizes[k]] + gains[k], tokens[-sizes[k]] + 1
+                if total > best or total == best and number < count:
+                    best, count = total, number
+            scores.append(best)
+            tokens.append(count)
+    return np.array([*found[1:], tokens[-1]], np.int64)
+
+
 def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     """Counts the tokens of every whole text: doc_id, n_words and n_tokens.
 
-    Words stand between ASCII white space and begin with the piece sign for a word start. Words
-    of over 256 bytes count in parts of 64 characters. Null, empty and blank texts have no tokens. Every input row gives one row; other columns are ignored.
+    Words stand between ASCII white space and begin with the piece sign for a word start. Null, empty and blank
+    texts have no tokens. Every input row gives one row; other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
@@ -132,13 +168,9 @@ def _counted(batches: Iterator[pa.RecordBatch], scores: dict[str, float]) -> Ite
 
 
 def _tokens(words: pa.Array, pieces: Pieces) -> np.ndarray:
-    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False)
-    if sizes.max(initial=0) <= LONGEST_WORD:
-        return tokens_of_words(words, pieces)
-    parts, of_word = [], []
-    step = LONGEST_WORD // 4
-    for i, word in enumerate(words.to_pylist()):
-        cut = [word] if sizes[i] <= LONGEST_WORD else [word[at:at + step] for at in range(0, len(word), step)]
-        parts += cut
-        of_word += [i] * len(cut)
-    return np.bincount(of_word, tokens_of_words(pa.array(parts, pa.string()), pieces), len(words)).astype(np.int64)
+    long = pc.binary_length(words).to_numpy(zero_copy_only=False) > LONGEST_IN_TRIE
+    found = np.empty(len(words), np.int64)
+    found[~long] = tokens_of_words(words.filter(pa.array(~long)), pieces)
+    if long.any():
+        found[long] = tokens_of_long_words(words.filter(pa.array(long)), pieces)
+    return found

@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from eodlake.llm.token_counts import Pieces, count_tokens, tokens_of_words
+from eodlake.llm.token_counts import Pieces, count_tokens, tokens_of_long_words, tokens_of_words
 
 SCORES = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.5, "ba": -4.5, "▁a": -2.5, "aab": -5.0, "é": -4.0, "abab": -6.0}
 
@@ -31,6 +31,16 @@ def test_words_match_plain_search():
     assert tokens_of_words(pa.array(words), Pieces(SCORES)).tolist() == [plain_count(word) for word in words]
 
 
+def test_long_words_are_split_whole(spark, monkeypatch):
+    draw = random.Random(2)
+    words = ["▁" + "".join(draw.choices("aabbé漢", k=size)) for size in (1, 5, 300, 2000, 7)] + ["▁" + "abab" * 200]
+    expected = [plain_count(word) for word in words]
+    docs = spark.createDataFrame([(i, word[1:]) for i, word in enumerate(words)], "doc_id long, text string")
+    assert [row.n_tokens for row in count_tokens(docs, SCORES).sort("doc_id").collect()] == expected
+    monkeypatch.setattr("eodlake.llm.token_counts.PLACES_TOGETHER", 100)
+    assert tokens_of_long_words(pa.array(words), Pieces(SCORES)).tolist() == expected
+
+
 def test_texts(spark):
     rows = [(1, "ab ab\n a", "x"), (2, None, "x"), (3, "", "x"), (4, "  \t", None), (1, "ab ab\n a", "x"),
             (None, "b" * 1000, "x")]
