@@ -2,7 +2,8 @@
 
 A block of text that repeats a notice compresses far better when the compressor has that notice as its
 dictionary. Notices are ranked by how much smaller they make a block; those that save bytes are confirmed word
-by word, because short notices can save less than longer ones of similar wording.
+by word, because short notices can save less than longer ones of similar wording. SPDX identifier lines can name
+any license and are read as they stand.
 """
 
 from __future__ import annotations
@@ -18,6 +19,27 @@ from pyspark.sql import DataFrame, functions as F
 
 from eodlake.llm.texts import blocks
 
+
+
+def gnu_headers() -> list[tuple[str, str]]:
+    """The file headers of the GNU licenses, from where they no longer name the program."""
+    headers = []
+    for family, title, versions in (("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2", "2.1", "3")),
+                                    ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))):
+        start = f"free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License"
+        publisher = "as published by the Free Software Foundation"
+        for version in versions:
+            name = f"{family}-{version if '.' in version else version + '.0'}"
+            headers += [
+                (f"{name}-or-later", f"{start} {publisher}, either version {version} of the License, or (at your option) "
+                                     "any later version."),
+                (f"{name}-or-later", f"{start} {publisher}, either version {version}, or (at your option) any later version."),
+                (f"{name}-only", f"{start} {publisher}, version {version}."),
+                (f"{name}-only", f"{start} version {version} {publisher}."),
+            ]
+    return headers
+
+
 #: Usual short notices by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -36,12 +58,18 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    *gnu_headers(),
 ]
 #: Every notice has one of these, so text without them needs no compression.
-CUES = "licen[sc]e|permission is|redistribution and use|public domain"
+CUES = "licen[sc]e|permission is|permission to use|redistribution and use|public domain"
 #: Words that may differ, as a share of the notice's; rounded down.
 MOST_CHANGED = 0.1
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_TERM = r"(?:\([ \t]*)*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?(?:[ \t]*\))*"
+#: An identifier line; its license is an identifier or an expression of several.
+SPDX_LINE = re.compile(rf"(?i:SPDX-License-Identifier)[ \t]*:[ \t]*({_TERM}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_TERM})*)")
 
 
 class NoticeFinder:
@@ -55,8 +83,12 @@ class NoticeFinder:
         self.words = [WORD.findall(notice.lower()) for _, notice in notices]
         self.reach = max(len(notice) for _, notice in notices)
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.with_notice = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, notice in notices]
+        self.with_notice = [self._knowing(notice) for _, notice in notices]
+
+    @staticmethod
+    def _knowing(notice: str) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
     def find(self, text: str) -> Iterator[tuple[str, int, int, int, int]]:
         """(name, start, length, changed words, bytes saved) of each notice in the text, none overlapping."""
@@ -68,6 +100,15 @@ class NoticeFinder:
             block = text[start:cue.end() + self.reach]
             data = block.lower().encode(errors="replace")
             whole = len(self.plain.compress(data))
+            line = SPDX_LINE.match(text, max(done, cue.start() - len("SPDX-")))
+            if line:
+                name = line[1]
+                while name.endswith(")") and name.count(")") > name.count("("):
+                    name = name[:-1].rstrip()
+                done = line.start(1) + len(name)
+                notice = text[line.start():done]
+                yield name, line.start(), len(notice), 0, whole - len(self._knowing(notice).compress(data))
+                continue
             saved = [whole - len(compressor.compress(data)) for compressor in self.with_notice]
             best = None
             for i in sorted((i for i, size in enumerate(saved) if size > 0), key=lambda i: -saved[i]):
@@ -102,7 +143,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
     """Finds license notices in whole texts, whatever their case, spacing and line breaks.
 
     Returns doc_id, license, start and length (characters), changed_words and bytes_saved: one row for each
-    place where a notice stands with at most a tenth of its words changed. Null and empty texts have none.
+    place where a notice stands with at most a tenth of its words changed, and one for each SPDX identifier line,
+    whose license is the expression in it. Null and empty texts have none.
     Repeated rows give repeated results; other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

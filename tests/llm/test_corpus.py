@@ -12,7 +12,7 @@ import pytest
 from eodlake.llm import edit_fingerprints, language, near_duplicates, quality, queries, repeats, url_rules
 from eodlake.llm.components import connected
 from eodlake.llm.contamination import contained_items, without_items
-from eodlake.llm.licenses import license_notices
+from eodlake.llm.licenses import NOTICES, NoticeFinder, license_notices
 from eodlake.llm.packing import pack_documents, plan
 
 WORDS = "sun moon river stone cloud tree bird wind salt fire été straße niño lake field road ship night".split()
@@ -149,6 +149,37 @@ def test_fingerprints(docs, texts):
     assert found[10].fingerprint == found[11].fingerprint != found[20].fingerprint
 
 
+def test_usual_file_headers():
+    """Headers as source files have them, around names that are made up for the test."""
+    gnu = ("# This file is part of Tidewater.\n#\n# Tidewater is free software{} you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU {} as published by\n# the Free Software Foundation{}\n#\n"
+           "# Tidewater is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.")
+    later = "{} either version {} of the License, or\n# (at your option) any later version."
+    isc = ("/*\n * Copyright (c) 2020 A. Writer\n *\n * Permission to use, copy, modify, and distribute this software for any\n"
+           " * purpose with or without fee is hereby granted, provided that the above\n"
+           " * copyright notice and this permission notice appear in all copies.\n */")
+    finder = NoticeFinder(NOTICES)
+    for text, names in [
+        (gnu.format(":", "General Public License", later.format(",", 3)), ["GPL-3.0-or-later"]),
+        (gnu.format(";", "General Public License", later.format(";", 2)), ["GPL-2.0-or-later"]),
+        (gnu.format(";", "General Public License", "; either version 2, or (at your option)\n# any later version."),
+         ["GPL-2.0-or-later"]),
+        (gnu.format(";", "General Public License version 2", "."), ["GPL-2.0-only"]),
+        (gnu.format(":", "General Public License", ", version 3."), ["GPL-3.0-only"]),
+        (gnu.format(";", "Lesser General Public\n# License", later.format(";", 2.1)), ["LGPL-2.1-or-later"]),
+        (gnu.format(":", "Affero General Public License", later.format(",", 3)), ["AGPL-3.0-or-later"]),
+        (isc, ["ISC"]),
+        ("// SPDX-License-Identifier: BSD-2-Clause\nint a;", ["BSD-2-Clause"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */",
+         ["(GPL-2.0-only WITH Linux-syscall-note) OR MIT"]),
+        ("(spdx-license-identifier: Zlib). " + isc, ["Zlib", "ISC"]),
+        ("You can redistribute the chairs under the terms of your license to host.", []),
+    ]:
+        found = list(finder.find(text))
+        assert [name for name, *_ in found] == names, text
+        assert all(saved > 0 for *_, saved in found)
+
+
 def test_licenses(spark):
     rows = [(1, "Text.\nLicensed under  the\nApache License, Version 2.0. More text"), (2, "the license of a poet"),
             (3, None), (4, ""), (5, "RELEASED UNDER THE MIT LICENSE."), (6, "This work is licensed under the GNU "
