@@ -45,10 +45,17 @@ def signatures(texts: list[str]) -> np.ndarray:
 
     An empty text has a row of zeros, which no other text has.
     """
+    least = least_samples(texts)
+    filled = np.array([bool(text) for text in texts], bool)
+    return np.where(filled[:, None], np.maximum(least & np.uint64(0xFFFF), 1), 0).astype(np.uint16)
+
+
+def least_samples(texts: list[str]) -> np.ndarray:
+    """One row a text with the least sample of every band, as 64-bit hashes; zeros for an empty text."""
     lengths = np.array([len(text) for text in texts], np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     bounds = np.concatenate([[0], np.cumsum(lengths)])
-    result = np.zeros((len(texts), BANDS), np.uint16)
+    result = np.zeros((len(texts), BANDS), np.uint64)
     if not len(points):
         return result
     recent = points * np.uint32(0x9E3779B1)
@@ -79,8 +86,7 @@ def signatures(texts: list[str]) -> np.ndarray:
     filled = np.flatnonzero(lengths)
     first = np.searchsorted(starts, bounds[filled])
     for band in range(BANDS):
-        least = np.minimum.reduceat(mix(bands[band].astype(np.uint64) + np.uint64(band << 32)), first)
-        result[filled, band] = np.maximum(least & np.uint64(0xFFFF), 1)
+        result[filled, band] = np.minimum.reduceat(mix(bands[band].astype(np.uint64) + np.uint64(band << 32)), first)
     return result
 
 
