@@ -17,8 +17,14 @@ from eodlake.session import new_work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in which a language can be told; lang becomes the language found."""
-    found = language.identify(docs, language.train(docs), *(
+    """Keeps documents in which a language can be told; lang becomes the language found.
+
+    Without any text of a known language there is nothing to learn from, which is an error unless docs is empty.
+    """
+    model = language.train(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language in lang, so languages can't be learnt")
+    found = language.identify(docs, model, *(
         F.col(f"`{name}`").alias(f"_{name}") for name in docs.columns))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(
         *(F.col("lang_pred" if name == "lang" else f"`_{name}`").alias(name) for name in docs.columns))
