@@ -92,7 +92,7 @@ def _unzipped(content: bytes) -> bytes:
     parts = []
     with gzip.GzipFile(fileobj=io.BytesIO(content)) as file:
         try:
-            while part := file.read(1 << 20):
+            while part := file.read1(1 << 20):
                 parts.append(part)
         except (EOFError, gzip.BadGzipFile, zlib.error):
             pass  # what came before the damage is kept

@@ -25,6 +25,7 @@ WINDOW_ROWS = 256
 #: Angles are kept as 32-bit floats; so much room is left for their rounding.
 ROOM = 1e-5
 WAITING = 1 << 20
+LEAST, MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 FOUND_SCHEMA = "anchor_id long, part int, vec_id long, score long"
 RESULT_SCHEMA = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
@@ -58,7 +59,7 @@ class Best:
 
     def __init__(self, groups: int, size: int) -> None:
         self.size = size
-        self.floor = np.full(groups, -np.inf)  # a row below it can't get in
+        self.floor = np.full(groups, LEAST)  # a row below it can't get in
         self.rows = [np.zeros((3, 0), np.int64)]
         self.waiting = 0
 
@@ -117,9 +118,11 @@ class Anchors:
             return
         # Partial sums are at most the product of the norms, so the narrowest type that holds that is exact.
         largest = norms.max() * self.norms.max()
+        if largest >= 2**63:
+            raise OverflowError("vectors are so long that their inner products don't fit a long")
         kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
         scores = self.vectors[overlap].astype(kind) @ vectors.T.astype(kind)
-        fits = scores >= asked[overlap, None].astype(kind if kind is not np.int64 else float)
+        fits = scores >= asked[overlap, None].astype(kind)
         fits &= (self.labels[overlap, None] == labels) == self.same_label
         anchor, row = np.nonzero(fits)
         score = scores[anchor, row].astype(np.int64)
@@ -152,7 +155,7 @@ def _prepared(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     if sizes[0] != sizes[1]:
         raise ValueError(f"vectors have {sizes[0]} to {sizes[1]} components, not the same number")
     chosen = one.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(DIRECTIONS).collect()
-    directions = np.array([row["vector"] for row in chosen], np.int64).reshape(len(chosen), -1)
+    directions = np.array([row["vector"] for row in chosen], np.int64).reshape(len(chosen), sizes[0] or 0)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,8 +180,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     negative_id and both scores.
 
     Rows without id or label, or with a vector that is null or has null or non-finite components, take no part. Rows
-    with the same vec_id count once, as the one of the least label and vector. Vectors of different lengths are an
-    error. Anchors without positives, or positives without such negatives, give no rows.
+    with the same vec_id count once, as the one of the least label and vector. Vectors of different lengths and
+    scores that don't fit a long are errors. Anchors without positives, or positives without such negatives, give no rows.
     """
     spark = vectors.sparkSession
     rows = _prepared(vectors, is_anchor)
@@ -197,12 +200,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 def _mined(rows: DataFrame, block: list, positives: int, negatives: int, share: int) -> DataFrame:
     """Hard negatives of one block of anchors, in two passes over the rows."""
     spark = rows.sparkSession
-    any_score = np.full((len(block), 1), np.inf)
-    nearest = Anchors(block, -any_score, any_score, same_label=True, size=positives)
+    nearest = Anchors(block, np.full((len(block), 1), LEAST), np.full((len(block), 1), MOST), same_label=True, size=positives)
     found = _first(rows.mapInArrow(nearest.search, FOUND_SCHEMA), positives).select(
         "anchor_id", (F.col("rank") - 1).alias("part"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")).collect()
-    lowest = np.full((len(block), positives), np.inf)  # no score fits where an anchor has fewer positives
-    highest = -lowest
+    lowest = np.full((len(block), positives), MOST)  # no score fits where an anchor has fewer positives
+    highest = np.full((len(block), positives), LEAST)
     place = {row["vec_id"]: at for at, row in enumerate(block)}
     for row in found:
         at = place[row["anchor_id"]], row["part"]

@@ -69,10 +69,11 @@ def _rounded(total: int, count: int) -> int:
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Blocks of rows, and the vectors of their last column."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             part = batch.slice(start, ROWS)
-            yield part, part["vector"].flatten().to_numpy().reshape(part.num_rows, -1)
+            yield part, part.column(part.num_columns - 1).flatten().to_numpy().reshape(part.num_rows, -1)
 
 
 def _products(vectors: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def _totals(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kin
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), to_arrow(total)], ["at", "value"])
 
-    sums = vectors.mapInArrow(task, f"at int, value {kind}").groupBy("at").agg(F.sum("value").alias("value"))
+    sums = vectors.select("vector").mapInArrow(task, f"at int, value {kind}").groupBy("at").agg(F.sum("value").alias("value"))
     return [row.value for row in sums.orderBy("at").collect()]
 
 
@@ -201,7 +202,8 @@ def whiten(vectors: DataFrame, model: Whitening, *more: Column) -> DataFrame:
     Adds deviation (the squared distance from the mean, times the square of the number of vectors, exact; null if it
     doesn't fit a long) and whitened (an array of doubles, one a component).
     """
-    chosen = vectors.select(*more, F.col("vector"))
+    free_name = max(["vector", *vectors.select(*more).columns], key=len) + "_"
+    chosen = vectors.select(*more, F.col("vector").alias(free_name))
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in chosen.schema[:-1])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
