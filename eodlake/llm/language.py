@@ -20,6 +20,8 @@ from eodlake.llm.texts import blocks, utf8
 NGRAMS = (3, 4, 5)
 SLOT_BITS = 13
 SEGMENT_BYTES = 2_000
+#: Segments whose n-grams are held at once, 32 kB each.
+SEGMENTS = 500
 RIDGE = 1e-2
 UNKNOWN = "und"
 
@@ -32,15 +34,19 @@ class LanguageModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """One row of language scores a text: the mean over its segments, by length."""
-        presence, sizes, row = _presence(texts)
-        raw = presence @ self.weights / np.maximum(np.sqrt(presence.sum(1)), 1)[:, None] + self.offsets
-        total = np.zeros((len(texts), len(self.languages)))
-        np.add.at(total, row, raw * sizes[:, None])
-        return total / np.maximum(np.bincount(row, sizes, len(texts)), 1)[:, None]
+        total, length = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for presence, sizes, row in _presence(texts):
+            raw = presence @ self.weights / np.maximum(np.sqrt(presence.sum(1)), 1)[:, None] + self.offsets
+            np.add.at(total, row, raw * sizes[:, None])
+            np.add.at(length, row, sizes)
+        return total / np.maximum(length, 1)[:, None]
 
 
-def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed n-grams present in each segment of the texts (0 or 1), the segments' bytes and text numbers."""
+def _presence(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashed n-grams present in each segment of the texts (0 or 1), the segments' bytes and text numbers.
+
+    A few hundred segments come at a time, so a text of any length takes little more memory than itself.
+    """
     data, offsets = utf8(pc.utf8_lower(texts))
     lengths = np.diff(offsets)
     counts = -(-lengths // SEGMENT_BYTES)
@@ -48,8 +54,16 @@ def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = offsets[:-1][row] + nth * SEGMENT_BYTES
     sizes = np.minimum(SEGMENT_BYTES, offsets[1:][row] - starts)
-    segment = np.repeat(np.arange(len(row), dtype=np.int64), sizes) << SLOT_BITS
-    presence = np.zeros((len(row), 1 << SLOT_BITS), np.float32)
+    for first in range(0, len(row), SEGMENTS):
+        part = slice(first, first + SEGMENTS)
+        end = starts[part][-1] + sizes[part][-1]
+        yield _segment_presence(data[starts[first]:end], sizes[part]), sizes[part], row[part]
+
+
+def _segment_presence(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for segments that stand back to back."""
+    segment = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes) << SLOT_BITS
+    presence = np.zeros((len(sizes), 1 << SLOT_BITS), np.float32)
     flat = presence.reshape(-1)
     wide = np.concatenate([data, np.zeros(max(NGRAMS), np.uint8)]).astype(np.uint64)
     gram = wide[:len(data)].copy()
@@ -59,12 +73,13 @@ def _presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             slots = (gram + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
             inside = segment[:-n] == segment[n:]
             flat[(segment[:-n] + slots[:-n].astype(np.int64))[inside]] = 1
-    return presence, sizes, row
+    return presence
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Presence of n-grams in each segment, scaled to length one, and the segments' text numbers."""
-    presence, _, row = _presence(texts)
+    found = list(_presence(texts))
+    presence, row = np.concatenate([x[0] for x in found]), np.concatenate([x[2] for x in found])
     presence /= np.maximum(np.sqrt(presence.sum(1)), 1)[:, None]
     return presence, row
 

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from eodlake.llm.storage import materialize
 from eodlake.llm.texts import MULTIPLIER, HashSums, blocks, gather, mix, utf8
 
+#: Texts are hashed in windows of so many bytes; hashes take about a hundred times as much.
+WINDOW_BYTES = 500_000
+
 LENGTH = 50
 GRAM = 20
 #: First letters of stretches that a slice of text has at most.
@@ -39,11 +42,20 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def _cut(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """First element of every part, where runs of the given sizes are cut to LONGEST_SLICE elements each."""
+    parts = -(-sizes // LONGEST_SLICE)
+    return np.repeat(first, parts) + gather(np.zeros(len(parts), np.int64), parts) * LONGEST_SLICE
+
+
 class Stretches:
-    """The bucket of the stretch that begins at each byte of the texts, where one fits."""
+    """The bucket of the stretch that begins at each byte of some texts, where one fits.
+
+    Neighbours of a text that share a bucket form a slice, cut from its beginning on if it is very long.
+    """
 
-    def __init__(self, texts: pa.Array, length: int) -> None:
-        self.data, self.offsets = utf8(texts)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int, skipped: int = 0) -> None:
+        self.data, self.offsets, self.skipped = data, offsets, skipped
         sizes = np.diff(self.offsets)
         fits = np.maximum(sizes - length + 1, 0)
         self.starts = gather(self.offsets[:-1], fits)
@@ -57,20 +69,47 @@ class Stretches:
             self.buckets = _least(sums.hashes(at, at + gram), length - gram + 1)[self.starts]
         begins = np.ones(len(self.starts), bool)
         begins[1:] = (self.buckets[1:] != self.buckets[:-1]) | (self.text[1:] != self.text[:-1])
-        self.first = np.flatnonzero(begins)
+        first = np.flatnonzero(begins)
+        self.first = _cut(first, np.diff(np.append(first, len(self.starts))))
         self.sizes = np.diff(np.append(self.first, len(self.starts)))
         self.slices = np.zeros(0, np.uint64)
         if len(self.first):
             at = self.starts[self.first]
             self.slices = self.sums.hashes(at, at + self.sizes + length - 1)
 
-    def listed(self, slices: pa.Array) -> np.ndarray:
-        """For each stretch, whether the list of its own text names its slice."""
-        of_text = np.repeat(np.arange(len(slices)), np.diff(slices.offsets.to_numpy()))
-        wanted = np.unique(_within(slices.flatten().to_numpy().view(np.uint64), of_text))
+    def without_last(self) -> int:
+        """Takes the last slice out and returns its start."""
+        last = self.first[-1]
+        start = int(self.starts[last])
+        self.starts, self.text, self.buckets = self.starts[:last], self.text[:last], self.buckets[:last]
+        self.first, self.sizes, self.slices = self.first[:-1], self.sizes[:-1], self.slices[:-1]
+        return start
+
+    def listed(self, wanted: np.ndarray) -> np.ndarray:
+        """For each stretch, whether its slice is among those that _wanted() gives."""
         return np.repeat(_isin(_within(self.slices, self.text[self.first]), wanted), self.sizes)
 
 
+def _wanted(slices: pa.Array) -> np.ndarray:
+    """Slices in the list of each text, as hashes that also tell the text."""
+    of_text = np.repeat(np.arange(len(slices)), np.diff(slices.offsets.to_numpy()))
+    return np.unique(_within(slices.flatten().to_numpy().view(np.uint64), of_text))
+
+
+def _stretches(texts: pa.Array, length: int) -> Iterator[Stretches]:
+    """The stretches of texts that are short together, or of one long text in windows.
+
+    The last slice of a window may go on, so the next window begins with it.
+    """
+    data, offsets = utf8(texts)
+    start = 0
+    while len(texts) == 1 and len(data) - start > WINDOW_BYTES:
+        found = Stretches(data[start:start + WINDOW_BYTES], np.array([0, WINDOW_BYTES]), length, start)
+        start += found.without_last()
+        yield found
+    yield Stretches(data[start:], offsets if len(texts) != 1 else np.array([0, len(data) - start]), length, start)
+
+
 def _within(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Hashes that also depend on the number of the text."""
     return mix(hashes + text.astype(np.uint64) * np.uint64(MULTIPLIER))
@@ -80,13 +119,24 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compresses the texts, which pass an exchange that several steps read."""
     compressor = zstandard.ZstdCompressor()
     for batch in batches:
-        yield _with_text(batch, pa.array([compressor.compress(text.encode()) for text in batch["text"].to_pylist()], pa.binary()))
+        texts = batch["text"].cast(pa.large_binary() if pa.types.is_large_string(batch["text"].type) else pa.binary())
+        yield _with_text(batch, pa.array([compressor.compress(text.as_buffer()) for text in texts], pa.binary()))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts again, in batches that hold about WINDOW_BYTES of them; a longer text stands alone."""
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
-        yield _with_text(batch, pa.array([decompressor.decompress(x) for x in batch["text"].to_pylist()], pa.large_binary()))
+        start, size, texts = 0, 0, []
+        for at, packed in enumerate(batch["text"]):
+            text = decompressor.decompress(packed.as_buffer())
+            if texts and size + len(text) > WINDOW_BYTES:
+                yield _with_text(batch.slice(start, len(texts)), pa.array(texts, pa.large_binary()))
+                start, size, texts = at, 0, []
+            texts.append(text)
+            size += len(text)
+        if texts:
+            yield _with_text(batch.slice(start), pa.array(texts, pa.large_binary()))
 
 
 def _with_text(batch: pa.RecordBatch, text: pa.Array) -> pa.RecordBatch:
@@ -96,12 +146,12 @@ def _with_text(batch: pa.RecordBatch, text: pa.Array) -> pa.RecordBatch:
 
 def _grams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(gram, slice, place) for the slices of each document, each once a document."""
-    for batch in blocks(_unpacked(batches)):
-        found = Stretches(batch["text"], length)
-        text = found.text[found.first]
-        once = np.sort(np.unique(_within(found.slices, text), return_index=True)[1])  # in order, places compress well
+    for batch in _unpacked(batches):
+        found = [(x.text[x.first], x.buckets[x.first], x.slices) for x in _stretches(batch["text"], length)]
+        text, buckets, slices = (np.concatenate(column) for column in zip(*found))
+        once = np.sort(np.unique(_within(slices, text), return_index=True)[1])  # in order, places compress well
         yield pa.RecordBatch.from_arrays([
-            pa.array(found.buckets[found.first][once].view(np.int64)), pa.array(found.slices[once].view(np.int64)),
+            pa.array(buckets[once].view(np.int64)), pa.array(slices[once].view(np.int64)),
             batch["place"].take(pa.array(text[once]))], ["gram", "slice", "place"])
 
 
@@ -111,35 +161,38 @@ def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     In a crowded bucket each stretch is a slice with its own key. A stretch that an earlier document is known to
     have goes no further: it comes out without text, as removed.
     """
-    for batch in blocks(_unpacked(batches)):
-        found = Stretches(batch["text"], length)
-        copied, open_ones, crowded = (found.listed(batch[name]) for name in ("copied", "open", "crowded"))
-        which = np.flatnonzero(copied | open_ones)
-        starts, text, keys = found.starts[which], found.text[which], found.buckets[which]
-        known, alone = copied[which], crowded[which]
-        place = batch["place"].to_numpy()
-        if alone.any():
-            single = starts[alone]
-            keys[alone] = found.sums.hashes(single, single + length)
-            known[alone] = repeated(found.data, single, place[text[alone]], length)
-        begins = np.ones(len(starts), bool)
-        begins[1:] = ((starts[1:] != starts[:-1] + 1) | (text[1:] != text[:-1]) | (known[1:] != known[:-1])
-                      | (keys[1:] != keys[:-1]) & ~known[1:])
-        first = np.flatnonzero(begins)
-        sizes = np.diff(np.append(first, len(starts)))
-        parts = -(-sizes // LONGEST_SLICE)
-        first = np.repeat(first, parts) + gather(np.zeros(len(parts), np.int64), parts) * LONGEST_SLICE
-        sizes = np.diff(np.append(first, len(starts)))
-        lengths = sizes + length - 1
-        sent = np.where(known[first], 0, lengths)
-        body = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [
-            None, pa.py_buffer(np.concatenate([[0], np.cumsum(sent)]).astype(np.int64)),
-            pa.py_buffer(found.data[gather(starts[first], sent)])]).cast(pa.binary())
-        row = text[first]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(keys[first].view(np.int64)), pa.array(place[row]), batch["version"].take(pa.array(row)),
-            pa.array((starts[first] - found.offsets[row]).astype(np.int32)), pa.array(lengths.astype(np.int32)), body,
-        ], ["key", "place", "version", "start", "length", "slice"])
+    for batch in _unpacked(batches):
+        wanted = [_wanted(batch[name]) for name in ("copied", "open", "crowded")]
+        for found in _stretches(batch["text"], length):
+            yield _window_slices(batch, found, *(found.listed(slices) for slices in wanted), length)
+
+
+def _window_slices(batch: pa.RecordBatch, found: Stretches, copied: np.ndarray, open_ones: np.ndarray, crowded: np.ndarray,
+                   length: int) -> pa.RecordBatch:
+    which = np.flatnonzero(copied | open_ones)
+    starts, text, keys = found.starts[which], found.text[which], found.buckets[which]
+    known, alone = copied[which], crowded[which]
+    place = batch["place"].to_numpy()
+    if alone.any():
+        single = starts[alone]
+        keys[alone] = found.sums.hashes(single, single + length)
+        known[alone] = repeated(found.data, single, place[text[alone]], length)
+    begins = np.ones(len(starts), bool)
+    begins[1:] = ((starts[1:] != starts[:-1] + 1) | (text[1:] != text[:-1]) | (known[1:] != known[:-1])
+                  | (keys[1:] != keys[:-1]) & ~known[1:])
+    first = np.flatnonzero(begins)
+    first = _cut(first, np.diff(np.append(first, len(starts))))
+    lengths = np.diff(np.append(first, len(starts))) + length - 1
+    sent = np.where(known[first], 0, lengths)
+    body = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [
+        None, pa.py_buffer(np.concatenate([[0], np.cumsum(sent)]).astype(np.int64)),
+        pa.py_buffer(found.data[gather(starts[first], sent)])]).cast(pa.binary())
+    row = text[first]
+    begin = starts[first] - found.offsets[row] + found.skipped
+    return pa.RecordBatch.from_arrays([
+        pa.array(keys[first].view(np.int64)), pa.array(place[row]), batch["version"].take(pa.array(row)),
+        pa.array(begin.astype(np.int32)), pa.array(lengths.astype(np.int32)), body,
+    ], ["key", "place", "version", "start", "length", "slice"])
 
 
 def _isin(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -221,7 +274,7 @@ def _removed(parts: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
 
 
 def _kept(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(_unpacked(batches)):
+    for batch in _unpacked(batches):
         spans, kept = [], []
         columns = (batch[name].to_pylist() for name in ("text", "version", "spans", "first"))
         for data, version, found, is_first in zip(*columns):
@@ -260,8 +313,9 @@ def without_repeats(docs: DataFrame, *more: Column, length: int = LENGTH, whole_
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place")
+    filler = "_" * (1 + max(map(len, docs.select(*more).columns), default=0))  # a struct can't be empty
     texts = docs.select("doc_id", place, F.hash(text).alias("version"), text.alias("text"),
-                        F.struct(F.lit(0).alias("_"), *more).alias("more"))
+                        F.struct(F.lit(0).alias(filler), *more).alias("more"))
     more_kind = texts.schema["more"].dataType.simpleString()
     texts = texts.mapInArrow(_packed, f"doc_id {kind}, place long, version int, text binary, more {more_kind}").where(
         "place is not null")  # always so; with it said, all joins below read one exchange

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from eodlake.llm import edit_fingerprints, language, near_duplicates, quality, queries, repeats, url_rules
@@ -96,6 +97,18 @@ def test_repeats_are_those_of_all_stretches(docs, texts, crowded, monkeypatch):
         assert r.n_kept == len(data) - sum(span.end - span.start for span in r.spans)
 
 
+def test_long_texts_have_the_same_slices_in_windows(monkeypatch):
+    draw = random.Random(6)
+    text = prose(draw, 900) + "ab" * 4000 + prose(draw, 300) + "z" * 3000
+    found = {}
+    for size in (2_500, 10**6):
+        monkeypatch.setattr(repeats, "WINDOW_BYTES", size)
+        parts = list(repeats._stretches(pa.array([text.encode()], pa.large_binary()), 50))
+        found[size] = [(x.skipped + int(x.starts[at]), int(bucket), int(part)) for x in parts
+                       for at, bucket, part in zip(x.first, x.buckets[x.first], x.slices)]
+    assert found[2_500] == found[10**6] and len(parts) == 1
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     import numpy as np
     from tokenizers import Tokenizer

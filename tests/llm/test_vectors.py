@@ -66,18 +66,17 @@ def mined(rows, anchors, size, share):
 @pytest.mark.parametrize("scale", [1, 3_000, 10**6])
 def test_hard_negatives_are_those_of_all_pairs(spark, monkeypatch, scale):
     monkeypatch.setattr(mining, "ANCHORS", 7)
-    monkeypatch.setattr(mining, "WINDOW_ROWS", 5)
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(6, 4))
-    rows = {i: (int(draw.integers(3)), (scale * (centres[i % 6] + draw.normal(size=4) * 0.05)).tolist()) for i in range(200)}
-    rows |= {i: (i % 2, rows[3][1]) for i in range(200, 230)}  # many ties
-    rows |= {230: (9, rows[1][1]), 231: (1, [0.0] * 4)}  # a label of its own, no direction
-    odd = [(300, None, [1.0] * 4), (301, 1, None), (302, 1, [1.0, None, 1.0, 1.0]), (303, 1, [float("nan")] * 4), (304, 1, [float("inf")] * 4),
+    rows = {i: (int(draw.integers(3)), (scale * (centres[i % 6] + draw.normal(size=4) * 0.05)).tolist()) for i in range(1_500)}
+    rows |= {i: (i % 2, rows[3][1]) for i in range(1_500, 1_530)}  # many ties
+    rows |= {1_600: (9, rows[1][1]), 1_650: (1, [0.0] * 4)}  # a label of its own, no direction
+    odd = [(1_700, None, [1.0] * 4), (1_750, 1, None), (1_800, 1, [1.0, None, 1.0, 1.0]), (1_850, 1, [float("nan")] * 4), (1_900, 1, [float("inf")] * 4),
            (None, 1, [1.0] * 4), (5, *rows[5])]
     frame = spark.createDataFrame([(*row, 1) for row in [(i, *row) for i, row in rows.items()] + odd],
                                   "vec_id long, label int, vector array<double>, angles int")
-    found = mining.hard_negatives(frame, F.col("vec_id") % 10 == 0, 3, 3).collect()
-    wanted = mined(rows, [i for i in rows if i % 10 == 0], 3, 80)
+    found = mining.hard_negatives(frame, F.col("vec_id") % 50 == 0, 3, 3).collect()
+    wanted = mined(rows, [i for i in rows if i % 50 == 0], 3, 80)
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted) > 50
 
 
