@@ -26,8 +26,8 @@ def _by_instrument() -> Window:
     return Window.partitionBy("instrument_id").orderBy("trade_date")
 
 
-def adjusted_close_series(latest_bars: DataFrame, instruments: DataFrame, events: DataFrame) -> DataFrame:
-    """Forward-adjusted close and raw turnover per instrument and date, numbered by date.
+def close_series(latest_bars: DataFrame, instruments: DataFrame, events: DataFrame) -> DataFrame:
+    """Raw and forward-adjusted close and raw turnover per instrument and date.
 
     ``latest_bars`` is :func:`latest_price_bar` with arrival columns. Bars map on
     the exact instrument key; the factor in force on the trade date comes from an
@@ -39,9 +39,14 @@ def adjusted_close_series(latest_bars: DataFrame, instruments: DataFrame, events
     bars = one.select("instrument_id", "trade_date", F.col("_b.close").alias("close"),
                       F.col("_b.turnover").alias("turnover"))
     with_factor = factor_on(bars, factor_intervals(events))
-    return with_factor.select(
-        "instrument_id", "trade_date", (F.col("close") * F.col("factor")).alias("adj_close"), "turnover",
-        "factor", F.row_number().over(_by_instrument()).cast("int").alias("row_no"))
+    return with_factor.select("instrument_id", "trade_date", "close", (F.col("close") * F.col("factor")).alias("adj_close"),
+                              "turnover", "factor")
+
+
+def adjusted_close_series(latest_bars: DataFrame, instruments: DataFrame, events: DataFrame) -> DataFrame:
+    """Forward-adjusted close and raw turnover per instrument and date, numbered by date."""
+    return close_series(latest_bars, instruments, events).drop("close").withColumn(
+        "row_no", F.row_number().over(_by_instrument()).cast("int"))
 
 
 def _simple_return(p: Column, base: Column) -> Column:

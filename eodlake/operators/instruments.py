@@ -192,3 +192,22 @@ def point_in_time_instruments(master: DataFrame, records: DataFrame, start, end)
     return (spans.select("*", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 DAY"))).alias("as_of"))
             .join(ids, INSTRUMENT_KEY, "left")
             .select("as_of", *INSTRUMENT_KEY, "instrument_id", "listing_status", "is_tradable", "source"))
+
+
+def instrument_state_history(records: DataFrame) -> DataFrame:
+    """Date ranges in which the name, listing status and tradability of each key stayed the same.
+
+    A range starts with the first snapshot of a state and ends on the day before the next state's; the last one has
+    no end. Snapshots without the key change nothing, and of several records on a date the last counts.
+    """
+    state = F.struct("name_kr", "listing_status", "is_tradable")
+    good = records.where(F.col("error_count") == 0).select(
+        *INSTRUMENT_KEY, "requested_date", "response_id", "position", state.alias("_state"))
+    per_day = last_per_key(good, [*INSTRUMENT_KEY, "requested_date"], ["response_id", "position"])
+    w = Window.partitionBy(*INSTRUMENT_KEY).orderBy("requested_date")
+    starts = F.lag("_state").over(w).isNull() | (F.lag("_state").over(w) != F.col("_state"))
+    runs = per_day.withColumn("_starts", F.coalesce(starts, F.lit(True)).cast("int")).withColumn("_run", F.sum("_starts").over(w))
+    spans = runs.groupBy(*INSTRUMENT_KEY, "_run").agg(
+        F.min("requested_date").alias("valid_from"), F.first("_state").alias("_state"), F.count(F.lit(1)).alias("snapshots"))
+    following = F.lead("valid_from").over(Window.partitionBy(*INSTRUMENT_KEY).orderBy("valid_from"))
+    return spans.select(*INSTRUMENT_KEY, "valid_from", F.date_sub(following, 1).alias("valid_to"), "_state.*", "snapshots")

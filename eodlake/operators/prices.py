@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.dates import date_col
+from eodlake.functions.parse import strip_ws
 from eodlake.operators.instruments import INSTRUMENT_KEY
 
 BAR_VALUES = ["asset_type", "open", "high", "low", "close", "volume", "turnover", "market_cap",
@@ -127,6 +128,31 @@ def unmapped_price_symbols(normalized: DataFrame, instruments: DataFrame) -> Dat
                  F.max("trade_date").alias("last_trade_date")))
 
 
+def recover_unmapped_prices(normalized: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Valid bars that match no instrument as delivered, looked up again by their repaired symbol and market.
+
+    Repairs take off outer white space, write the market in upper case and fill a shorter number up to six digits.
+    The asset type is ignored then, so a bar can fit several instruments: outcome tells recovered, ambiguous and
+    unknown ones apart. fills_gap is true for a recovered bar whose instrument has no other valid bar on the date.
+    """
+    mapped = map_instruments(valid_bars(normalized), instruments)
+    unmapped = mapped.where(F.col("instrument_id").isNull()).drop("instrument_id").dropDuplicates(["response_id", "seq"])
+    stripped = strip_ws(F.col("symbol"))
+    repaired = unmapped.withColumn(
+        "_symbol", F.when(stripped.rlike("^[0-9]{1,5}$"), F.lpad(stripped, 6, "0")).otherwise(stripped)).withColumn(
+        "_market", F.upper(strip_ws(F.col("market_code"))))
+    candidates = instruments.groupBy(F.col("symbol").alias("_symbol"), F.col("market_code").alias("_market")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("instrument_id").alias("_id"))
+    outcome = F.when(F.col("_n") == 1, F.lit("recovered")).when(F.col("_n") > 1, F.lit("ambiguous")).otherwise(F.lit("unknown"))
+    found = (repaired.join(candidates, ["_symbol", "_market"], "left").withColumn("outcome", outcome)
+             .withColumn("instrument_id", F.when(F.col("_n") == 1, F.col("_id"))))
+    delivered = mapped.where(F.col("instrument_id").isNotNull()).select("instrument_id", "trade_date").distinct()
+    return found.join(delivered.withColumn("_has_bar", F.lit(True)), ["instrument_id", "trade_date"], "left").select(
+        "response_id", "seq", "requested_date", "trade_date", "symbol", "market_code", "asset_type", "open", "high", "low",
+        "close", "volume", "turnover", "instrument_id", "outcome",
+        ((F.col("outcome") == "recovered") & F.col("_has_bar").isNull()).alias("fills_gap"))
+
+
 def price_ingest_summary(normalized: DataFrame, instruments: DataFrame) -> DataFrame:
     """Mapped, unmapped and rejected delivered rows per requested date and market as delivered."""
     mapped = map_instruments(normalized, instruments)

@@ -13,43 +13,32 @@ DEFAULT_MIN_TURNOVER = 100_000_000.0
 def build_universe_snapshot(bars: DataFrame, adjusted: DataFrame, instruments: DataFrame, dates: DataFrame,
                             universe_name: str = DEFAULT_UNIVERSE, min_price: float = DEFAULT_MIN_PRICE,
                             min_turnover: float = DEFAULT_MIN_TURNOVER, include_etf: bool = True) -> DataFrame:
-    """Screen each date's stored bars into the universe, one exclusion reason per row.
+    """Screen each date's instruments into the universe: one row each, with one exclusion reason.
 
-    Rows are the inner join of the date's raw bars, its adjusted rows and the
-    instruments, so an instrument with n repeated bars yields n x n rows. Rather
-    than joining repeated bars pairwise, each side is first counted per
-    (date, instrument, screening class); the classes are joined and each
-    combination is expanded by the product of its counts. The output multiset is
-    the join's, the shuffle carries one row per class.
+    The last-delivered bar of the date decides; repeats and earlier versions add no rows. Its close times the
+    instrument's stored adjustment factor of the date is the price that counts.
 
     Later reasons override earlier ones: not_tradable, listing_status_not_active,
     below_min_turnover (NULL as 0), below_min_price (NULL as 0), etf_excluded.
     """
-    d = dates.select(F.col("trade_date"))
-    raw = (bars.join(d, "trade_date", "left_semi")
-           .groupBy("trade_date", "instrument_id",
-                    (F.coalesce(F.col("turnover"), F.lit(0.0)) < F.lit(min_turnover)).alias("_low_turnover"))
-           .agg(F.count(F.lit(1)).alias("_nr")))
-    adj = (adjusted.join(d, "trade_date", "left_semi")
-           .groupBy("trade_date", "instrument_id", "asset_type",
-                    (F.coalesce(F.col("adj_close"), F.lit(0.0)) < F.lit(min_price)).alias("_low_price"))
-           .agg(F.count(F.lit(1)).alias("_na")))
+    d = dates.select("trade_date")
+    last = (bars.join(d, "trade_date", "left_semi").groupBy("trade_date", "instrument_id")
+            .agg(F.max_by(F.struct("close", "turnover"), F.struct("response_id", "seq")).alias("_bar")))
+    adj = (adjusted.join(d, "trade_date", "left_semi").groupBy("trade_date", "instrument_id")
+           .agg(F.max("asset_type").alias("asset_type"), F.max("adjustment_factor").alias("_factor")))
     inst = instruments.select("instrument_id", "symbol", "name_kr", "market_code", "listing_status", "is_tradable")
-    classes = raw.join(adj, ["trade_date", "instrument_id"]).join(inst, "instrument_id")
+    rows = last.join(adj, ["trade_date", "instrument_id"]).join(inst, "instrument_id")
+    price = F.coalesce(F.col("_bar.close") * F.col("_factor"), F.lit(0.0))
     reason = (F.when(F.lit(not include_etf) & (F.col("asset_type") == F.lit("ETF")), F.lit("etf_excluded"))
-              .when(F.col("_low_price"), F.lit("below_min_price"))
-              .when(F.col("_low_turnover"), F.lit("below_min_turnover"))
+              .when(price < F.lit(min_price), F.lit("below_min_price"))
+              .when(F.coalesce(F.col("_bar.turnover"), F.lit(0.0)) < F.lit(min_turnover), F.lit("below_min_turnover"))
               .when(F.col("listing_status") != F.lit("ACTIVE"), F.lit("listing_status_not_active"))
               .when(~F.col("is_tradable"), F.lit("not_tradable")))
-    screened = classes.select(
-        F.col("trade_date").alias("snapshot_date"), F.lit(universe_name).alias("universe_name"), "instrument_id",
-        "symbol", "name_kr", "market_code", "asset_type", reason.alias("exclusion_reason"),
-        (F.col("_nr") * F.col("_na")).alias("_copies"))
-    return (screened.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select("snapshot_date", "universe_name", "instrument_id", "symbol", "name_kr", "market_code",
-                    "asset_type", F.col("exclusion_reason").isNull().alias("included_flag"), "exclusion_reason"))
+    return rows.withColumn("exclusion_reason", reason).select(
+        F.col("trade_date").alias("snapshot_date"), F.lit(universe_name).alias("universe_name"), "instrument_id", "symbol",
+        "name_kr", "market_code", "asset_type", F.col("exclusion_reason").isNull().alias("included_flag"), "exclusion_reason")
 
 
 def universe_members(snapshot: DataFrame) -> DataFrame:
-    """Distinct (snapshot_date, instrument_id) with at least one included row."""
-    return snapshot.where(F.col("included_flag")).select("snapshot_date", "instrument_id").distinct()
+    """(snapshot_date, instrument_id) of the included instruments."""
+    return snapshot.where(F.col("included_flag")).select("snapshot_date", "instrument_id")

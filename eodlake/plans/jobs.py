@@ -13,9 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.functions.dates import as_date, date_frame
+from eodlake.functions.dates import as_date, date_frame, explicit_dates
 from eodlake.operators import actions as A
-from eodlake.operators import calendar, features, instruments, ledger, normalize, prices, quality
+from eodlake.operators import adjust, backtest, calendar, features, instruments, ledger, normalize, prices, quality, returns
 from eodlake.plans.pipeline import Pipeline
 from eodlake.sources import feeds
 from eodlake.sources.store import Store
@@ -41,8 +41,12 @@ def unwrap_status_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("response_id", "requested_date", "position", "ok", "error", "record")
 
 
-def normalize_price_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_price_feed(Tables(spark, folder).price_feed)
+def normalize_price_feed(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Typed bars of the price feed; rows with errors are also set aside in the store."""
+    p = Pipeline(spark, folder, store=store, publish=set())
+    typed = p.normalized_prices()
+    p.store.replace("price_rows_with_errors", typed.where("error_count > 0"))
+    return typed
 
 
 def normalize_index_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +105,11 @@ def index_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return prices.index_ingest_summary(Pipeline(spark, folder, publish=set()).normalized_index())
 
 
+def recover_unmapped_prices(spark: SparkSession, folder: str) -> DataFrame:
+    p, typed = _typed_prices(spark, folder)
+    return prices.recover_unmapped_prices(typed, p.active())
+
+
 # -- instruments --------------------------------------------------------------------------------------
 
 def active_tradable_instruments(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +148,10 @@ def instrument_sync_summary(spark: SparkSession, folder: str) -> DataFrame:
                                                instruments.instrument_records(t.instrument_feed), dates)
 
 
+def instrument_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    return instruments.instrument_state_history(normalize.normalize_instrument_feed(Tables(spark, folder).instrument_feed))
+
+
 # -- calendar -----------------------------------------------------------------------------------------
 
 def open_sessions_in_range(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
@@ -259,6 +272,17 @@ def validate_daily_market_data(spark: SparkSession, folder: str) -> DataFrame:
     return p.validate_daily_market_data(p.weekdays())
 
 
+def validation_results_by_domain(spark: SparkSession, folder: str, dates=None, data_domain: str = "DAILY_PRICE",
+                                 store: Store | None = None) -> DataFrame:
+    """Stored verdicts of each date: run 1 as of the day itself, run 2 with all later deliveries."""
+    p = Pipeline(spark, folder, store=store, publish=set())
+    p.ingest_daily_price_raw()
+    p.ingest_index_daily()
+    p.validate_daily_market_data(p.weekdays(), run_id=1, on_time=True)
+    p.validate_daily_market_data(p.weekdays(), run_id=2)
+    return p.validation_results(None if dates is None else explicit_dates(spark, dates), data_domain)
+
+
 # -- adjustment, universe ------------------------------------------------------------------------------
 
 def _with_factors(spark, folder, publish: set[str] = frozenset()) -> Pipeline:
@@ -279,6 +303,21 @@ def build_daily_price_adjusted(spark: SparkSession, folder: str) -> DataFrame:
         "adjustment_factor", "adjustment_version", "source_price_type", "built_at")
 
 
+SYNCED_VERSION = "v2_synced_events"
+
+
+def latest_factor_by_version(spark: SparkSession, folder: str, dates=None,
+                             versions=(adjust.DEFAULT_FACTOR_VERSION, SYNCED_VERSION), store: Store | None = None) -> DataFrame:
+    """Stored factors as doubles: one version from the stored events, one from those that a full sync leaves."""
+    p = Pipeline(spark, folder, store=store, publish={"price_adjustment_factor"})
+    p.ingest_daily_price_raw()
+    p.build_price_adjustment_factor(p.weekdays())
+    p.sync_corporate_action_events()
+    p.build_price_adjustment_factor(p.weekdays(), SYNCED_VERSION)
+    found = p.factors(list(versions), None if dates is None else explicit_dates(spark, dates))
+    return found.select("trade_date", "instrument_id", "factor_version", F.col("cumulative_factor").cast("double").alias("factor"))
+
+
 UNIVERSE_COLUMNS = ["snapshot_date", "universe_name", "instrument_id", "symbol", "name_kr", "market_code", "asset_type",
                     "included_flag", "exclusion_reason"]
 
@@ -360,6 +399,35 @@ def build_feature_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         "breakout_20d", "relative_strength_vs_benchmark")
 
 
+# -- research ---------------------------------------------------------------------------------------------
+
+def total_return_series(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder, publish=set())
+    series = p.store.replace("adjusted_close_series", p.adjusted_close_series())
+    return returns.total_return_series(series, p.stored("action_events"))
+
+
+def corporate_action_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder, publish=set())
+    events = p.stored("action_events")
+    closes = p.store.replace("closes", features.close_series(p.latest_bars(), p.active(), events))
+    return returns.corporate_action_price_check(closes, events)
+
+
+def restated_returns(spark: SparkSession, folder: str) -> DataFrame:
+    p, typed = _typed_prices(spark, folder)
+    versions = p.store.replace("bar_versions", returns.bar_versions(typed, p.active(), p.stored("action_events")))
+    return returns.restated_returns(versions)
+
+
+def momentum_quintile_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    p = _with_universe(spark, folder)
+    universe = p.build_universe_snapshot(p.weekdays())
+    series = p.store.replace("adjusted_close_series", p.adjusted_close_series())
+    ret = series.select("instrument_id", "trade_date", features.return_n(60).alias("ret_60d"))
+    return backtest.momentum_quintile_backtest(universe, series, ret)
+
+
 # -- ledger and readiness ---------------------------------------------------------------------------------
 
 def latest_runs_by_job_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.functions.dates import as_date, date_frame
+from eodlake.functions.dates import as_date, date_frame, history_floor
 from eodlake.operators import actions as A
 from eodlake.operators import adjust, calendar, features, instruments, ledger, normalize, prices, quality
 from eodlake.operators import universe as U
@@ -39,6 +39,10 @@ INDEX_SCHEMA = ("response_id long, requested_date date, index_code string, index
 ADJUSTED_SCHEMA = ("instrument_id long, adj_open double, adj_high double, adj_low double, adj_close double, "
                    "adjustment_factor double, adjustment_version string, source_price_type string, "
                    "built_at timestamp, asset_type string, year int, month string, trade_date date")
+FACTOR_SCHEMA = ("instrument_id long, cumulative_factor decimal(20,10), derived_from_event_count int, factor_version string, "
+                 "trade_date date")
+VALIDATION_SCHEMA = ("subject string, check_name string, observed long, result string, data_domain string, run_id long, "
+                     "trade_date date")
 UNIVERSE_SCHEMA = ("instrument_id long, symbol string, name_kr string, market_code string, asset_type string, "
                    "included_flag boolean, exclusion_reason string, universe_name string, snapshot_date date")
 FEATURE_SCHEMA = ("instrument_id long, ret_5d double, ret_20d double, ret_60d double, vol_20d double, "
@@ -59,16 +63,18 @@ class Pipeline:
     """The end-of-day stages over one store."""
 
     def __init__(self, spark: SparkSession, folder: str, store: Store | None = None, run_ts=None,
-                 feeds: dict[str, DataFrame] | None = None, publish: bool | set[str] = True):
+                 feeds: dict[str, DataFrame] | None = None, publish: bool | set[str] = True,
+                 typed: dict[str, DataFrame] | None = None):
         """``publish`` names the series tables written as Hive-style partitions (True: all);
-        the others are kept as flat versioned tables with the same replace-by-date semantics."""
+        the others are kept as flat versioned tables with the same replace-by-date semantics.
+        ``typed`` gives feeds that are typed already, as ``normalized_price_feed`` and ``normalized_index_feed``."""
         self.spark = spark
         self.publish = publish
         self.tables = Tables(spark, folder)
         self.store = store or Store(spark, base={n: getattr(self.tables, n) for n in STORED_TABLES})
         self.run_ts = run_ts or default_run_ts()
         self.feeds = dict(feeds or {})
-        self._memo: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = dict(typed or {})
         self._requested: dict[str, tuple] = {}
 
     def _partitioned(self, name: str) -> bool:
@@ -152,7 +158,7 @@ class Pipeline:
         out = self.store.replace("market_days_merged", merged)
         self.store.replace("market_days", out.drop("change"))
         incoming = out.where(F.col("change") != "untouched").count()
-        runs = self.run_dates(start, end).select(
+        runs = date_frame(self.spark, start, end).select(
             "trade_date", F.lit("WARNING" if incoming == 0 else "SUCCESS").alias("status"),
             F.lit(incoming).alias("row_count"))
         self.log_runs(runs.withColumnRenamed("trade_date", "target_date"), "sync_market_calendar", "CALENDAR", 1)
@@ -177,6 +183,12 @@ class Pipeline:
         merged = instruments.sync_instrument_master(stored, incoming)
         return merged, instruments.with_instrument_ids(incoming, merged), False
 
+    def _merge(self, name: str, incoming: DataFrame, keys: list[str]) -> None:
+        """Upsert rows into a stored table by their keys; what earlier syncs left stays."""
+        stored = self.store.read(name)
+        values = [c for c in incoming.columns if c not in keys]
+        self.store.replace(name, incoming if stored is None else keyed_merge(stored, incoming, keys, values).drop("change"))
+
     def sync_instrument_master(self, target_date) -> DataFrame:
         merged, incoming, failed = self.instrument_sync(target_date)
         out = self.store.replace("instrument_master_merged", merged)
@@ -185,9 +197,9 @@ class Pipeline:
                            out.drop("change").join(created, "instrument_id", "left")
                            .withColumn("created_at", F.coalesce("created_at", F.lit(self.run_ts).cast("timestamp"))))
         if not failed:
-            history = instruments.instrument_listing_history(incoming)
-            self.store.replace("instrument_listing_history", history)
-            self.store.replace("etf_metadata", instruments.etf_metadata_rows(incoming))
+            self._merge("instrument_listing_history", instruments.instrument_listing_history(incoming),
+                        ["instrument_id", "effective_from"])
+            self._merge("etf_metadata", instruments.etf_metadata_rows(incoming), ["instrument_id"])
         n = 0 if failed else incoming.count()
         status = "FAILED" if failed else ("WARNING" if n == 0 else "SUCCESS")
         runs = self.spark.createDataFrame([(as_date(target_date), status, n)],
@@ -258,7 +270,10 @@ class Pipeline:
 
     # -- prices and index --------------------------------------------------------------------------
     def ingest_daily_price_raw(self, start=None, end=None, name: str = "daily_price_raw") -> DataFrame:
-        """Write mapped bars by market, year, month and date; quarantine failed batches; log runs."""
+        """Write mapped bars by market, year, month and date; quarantine failed batches; log runs.
+
+        Keys that match no instrument are stored as ``unmapped_price_symbols`` by requested date.
+        """
         start, end = self.requested_span(start, end, ("price_feed",))
         normalized = self.normalized_prices()
         in_range = prices.in_requested_range(normalized, start, end)
@@ -267,15 +282,9 @@ class Pipeline:
         raw = prices.ingest_daily_price_raw(normalized, active, self.run_ts, start, end)
         staged = with_date_parts(raw).withColumn("market_part", partition_text(F.col("market_code")))
         requested = self.run_dates(start, end)
-        written_pairs = staged.select("market_part", "trade_date").distinct()
-        if self._partitioned(name):
-            self.store.write_partitions(name, staged, ["market_part", "year", "month", "trade_date"])
-            self._drop_stale_pairs(name, written_pairs, requested)
-        else:
-            stale = requested.select("trade_date").join(
-                self.read_series(name, RAW_SCHEMA).select("market_part", "trade_date").distinct(), "trade_date")
-            self.write_series(name, staged, ["market_part", "year", "month", "trade_date"],
-                              replace_keys=stale.select("market_part", "trade_date"))
+        self.write_series(name, staged, ["market_part", "year", "month", "trade_date"], requested.select("trade_date"))
+        self.write_series("unmapped_price_symbols", prices.unmapped_price_symbols(in_range, active), ["requested_date"],
+                          requested.select(F.col("trade_date").alias("requested_date")))
         accepted = prices.in_requested_range(normalized, start, end).where(F.col("batch_ok"))
         mapped = prices.map_instruments(accepted, active)
         per_day = mapped.groupBy("requested_date").agg(
@@ -298,18 +307,6 @@ class Pipeline:
         self.store.write_partitions("delivered_bars", prices.delivered_bars(raw), ["requested_date"])
         return prices.current_daily_bars(self.store.read_partitions("delivered_bars", DELIVERED_SCHEMA))
 
-    def _drop_stale_pairs(self, name: str, written_pairs: DataFrame, requested: DataFrame) -> None:
-        """Remove stored (market, date) folders of requested dates that the new write did not cover."""
-        stored = self.store.read_partitions(name, RAW_SCHEMA)
-        if stored is None:
-            return
-        stale = (stored.select("market_part", "year", "month", "trade_date").distinct()
-                 .join(requested, "trade_date", "left_semi")
-                 .join(written_pairs, ["market_part", "trade_date"], "left_anti").collect())
-        folders = [f"market_part={r['market_part']}/year={r['year']}/month={r['month']}/trade_date={r['trade_date']}"
-                   for r in stale]
-        self.store.remove_partitions(name, folders)
-
     def raw_bars(self, name: str = "daily_price_raw") -> DataFrame:
         return self.read_series(name, RAW_SCHEMA)
 
@@ -317,7 +314,8 @@ class Pipeline:
         start, end = self.requested_span(start, end, ("index_feed",))
         rows = prices.ingest_index_daily(self.normalized_index(), self.run_ts, start, end)
         staged = with_date_parts(rows).withColumn("family_part", partition_text(F.col("index_family")))
-        self.write_series("index_daily", staged, ["family_part", "year", "month", "trade_date"])
+        self.write_series("index_daily", staged, ["family_part", "year", "month", "trade_date"],
+                          self.run_dates(start, end))
         per_day = rows.groupBy("requested_date").agg(F.count(F.lit(1)).alias("_rows"))
         runs = (self.run_dates(start, end).withColumnRenamed("trade_date", "requested_date")
                 .join(per_day, "requested_date", "left")
@@ -336,33 +334,41 @@ class Pipeline:
                                      & F.col("market_code").isin(DAILY_MARKETS))
 
     # -- validation --------------------------------------------------------------------------------
-    def validate_daily_market_data(self, dates: DataFrame) -> DataFrame:
-        results = quality.validate_daily_market_data(self.raw_bars(), self.index_rows(), self.active(), dates)
-        stored = self.store.read("data_validation_result")
-        incoming = results.select("trade_date", "data_domain", "subject", "check_name",
-                                  F.lit(None).cast("long").alias("run_id"), "result", "observed")
-        if stored is None:
-            merged = incoming
-        else:
-            merged = keyed_merge(stored, incoming, ["trade_date", "data_domain", "subject", "check_name", "run_id"],
-                                 ["result", "observed"]).drop("change")
-        self.store.replace("data_validation_result", merged)
+    def validate_daily_market_data(self, dates: DataFrame, run_id: int = 0, on_time: bool = False) -> DataFrame:
+        """Check each date and store its results under the run id, beside those of other runs.
+
+        With ``on_time``, a date is judged by what was requested by then, without later deliveries.
+        """
+        bars, index_rows = self.raw_bars(), self.index_rows()
+        if on_time:
+            bars, index_rows = (rows.where(F.col("requested_date") <= F.col("trade_date")) for rows in (bars, index_rows))
+        results = quality.validate_daily_market_data(bars, index_rows, self.active(), dates)
+        stored = results.select("subject", "check_name", "observed", "result", "data_domain",
+                                F.lit(run_id).cast("long").alias("run_id"), "trade_date")
+        self.write_series("data_validation_result", stored, ["data_domain", "run_id", "trade_date"])
         status = results.groupBy("trade_date").agg(F.first("status").alias("status"),
                                                    F.count(F.lit(1)).alias("row_count"))
         self.log_runs(status.withColumnRenamed("trade_date", "target_date"), "validate_daily_market_data",
                       "DAILY_PRICE", 5)
         return results
 
+    def validation_results(self, dates: DataFrame | None = None, data_domain: str | None = None) -> DataFrame:
+        """Stored results of all validation runs, of the given dates and domain if they are given."""
+        rows = self.read_series("data_validation_result", VALIDATION_SCHEMA)
+        if data_domain is not None:
+            rows = rows.where(F.col("data_domain") == F.lit(data_domain))
+        if dates is not None:
+            rows = rows.join(F.broadcast(dates.select("trade_date").distinct()), "trade_date", "left_semi")
+        return rows.select("trade_date", "data_domain", "subject", "check_name", "run_id", "observed", "result")
+
     # -- adjustment, universe, features ------------------------------------------------------------
     def build_price_adjustment_factor(self, dates: DataFrame,
                                       factor_version: str = adjust.DEFAULT_FACTOR_VERSION) -> DataFrame:
+        """Store each date's factors under the version; only partitions of that version and these dates change."""
         built = adjust.build_price_adjustment_factor(self.raw_bars(), self.stored("action_events"), dates,
                                                      factor_version)
-        stored = self.store.read("price_adjustment_factor")
-        key = ["instrument_id", "trade_date", "factor_version"]
-        merged = built if stored is None else keyed_merge(
-            stored, built, key, ["cumulative_factor", "derived_from_event_count"]).drop("change")
-        factors = self.store.replace("price_adjustment_factor", merged)
+        replaced = dates.select("trade_date", F.lit(factor_version).alias("factor_version"))
+        self.write_series("price_adjustment_factor", built, ["factor_version", "trade_date"], replaced)
         preflight = ledger.corporate_action_sync_preflight(self.store.ledger(), dates)
         per_day = built.groupBy("trade_date").agg(F.count(F.lit(1)).alias("_rows"))
         runs = (dates.join(per_day, "trade_date", "left").join(preflight, "trade_date", "left")
@@ -371,22 +377,23 @@ class Pipeline:
                         .when(~F.col("synced"), F.lit("WARNING")).otherwise(F.lit("SUCCESS")).alias("status"),
                         F.coalesce("_rows", F.lit(0)).alias("row_count")))
         self.log_runs(runs, "build_price_adjustment_factor", "ADJUSTED", 6)
-        return (factors.where(F.col("factor_version") == factor_version)
-                .join(dates, "trade_date", "left_semi"))
+        return self.factors([factor_version], dates)
 
-    def factors(self) -> DataFrame:
-        stored = self.store.read("price_adjustment_factor")
-        if stored is None:
-            return self.spark.createDataFrame(
-                [], "trade_date date, instrument_id long, factor_version string, "
-                    "cumulative_factor decimal(20,10), derived_from_event_count int")
-        return stored
+    def factors(self, versions: list[str] | None = None, dates: DataFrame | None = None) -> DataFrame:
+        """Stored factors, of the given versions and dates if they are given."""
+        stored = self.read_series("price_adjustment_factor", FACTOR_SCHEMA)
+        if versions is not None:
+            stored = stored.where(F.col("factor_version").isin(versions))
+        if dates is not None:
+            stored = stored.join(F.broadcast(dates.select("trade_date").distinct()), "trade_date", "left_semi")
+        return stored.select("trade_date", "instrument_id", "factor_version", "cumulative_factor", "derived_from_event_count")
 
     def build_daily_price_adjusted(self, dates: DataFrame,
                                    adjustment_version: str = adjust.DEFAULT_FACTOR_VERSION) -> DataFrame:
         built = adjust.build_daily_price_adjusted(self.raw_bars(), self.factors(), dates, self.run_ts,
                                                   adjustment_version)
-        self.write_series("daily_price_adjusted", with_date_parts(built), ["asset_type", "year", "month", "trade_date"])
+        self.write_series("daily_price_adjusted", with_date_parts(built), ["asset_type", "year", "month", "trade_date"],
+                          dates.select("trade_date"))
         self._log_counts(built, dates, "build_daily_price_adjusted", "ADJUSTED", 7, "trade_date")
         return self.adjusted().join(dates, "trade_date", "left_semi")
 
@@ -408,7 +415,8 @@ class Pipeline:
         inst = instrument_table if instrument_table is not None else self.active()
         built = U.build_universe_snapshot(self.raw_bars(), self.adjusted(), inst, dates, universe_name,
                                           min_price, min_turnover, include_etf)
-        self.write_series("universe_snapshot", built, ["universe_name", "snapshot_date"])
+        self.write_series("universe_snapshot", built, ["universe_name", "snapshot_date"], dates.select(
+            F.lit(universe_name).alias("universe_name"), F.col("trade_date").alias("snapshot_date")))
         self._log_counts(built, dates, "build_universe_snapshot", "UNIVERSE", 8, "snapshot_date")
         return self.universe(universe_name, dates)
 
@@ -418,8 +426,16 @@ class Pipeline:
             out = out.join(dates.select(F.col("trade_date").alias("snapshot_date")), "snapshot_date", "left_semi")
         return out
 
-    def adjusted_close_series(self) -> DataFrame:
-        latest = prices.latest_price_bar(self.normalized_prices(), with_arrival=True)
+    def latest_bars(self, since: DataFrame | None = None) -> DataFrame:
+        """The last delivery of every bar; with ``since``, of trade dates in the seven months that its dates may see."""
+        typed = self.normalized_prices()
+        if since is not None:
+            first = since.agg(F.min(history_floor(F.col("trade_date")))).first()[0]
+            typed = typed.where(F.col("trade_date") >= F.lit(first).cast("date"))
+        return prices.latest_price_bar(typed, with_arrival=True)
+
+    def adjusted_close_series(self, since: DataFrame | None = None) -> DataFrame:
+        latest = self.latest_bars(since)
         return features.adjusted_close_series(latest, self.active(), self.stored("action_events"))
 
     def benchmark(self, family: str = "KOSPI") -> DataFrame:
@@ -428,9 +444,10 @@ class Pipeline:
     def build_feature_snapshot(self, dates: DataFrame, feature_set_name: str = "core_v1",
                                universe_name: str = U.DEFAULT_UNIVERSE) -> DataFrame:
         members = U.universe_members(self.universe(universe_name, dates))
-        series = self.store.replace("adjusted_close_series", self.adjusted_close_series())
+        series = self.store.replace("adjusted_close_series", self.adjusted_close_series(since=dates))
         built = features.build_feature_snapshot(series, self.benchmark(), members, feature_set_name)
-        self.write_series("feature_snapshot", built, ["feature_set_name", "snapshot_date"])
+        self.write_series("feature_snapshot", built, ["feature_set_name", "snapshot_date"], dates.select(
+            F.lit(feature_set_name).alias("feature_set_name"), F.col("trade_date").alias("snapshot_date")))
         self._log_counts(built, dates, "build_feature_snapshot", "FEATURE", 9, "snapshot_date")
         return self.feature_snapshot(feature_set_name, dates)
 
@@ -443,14 +460,11 @@ class Pipeline:
     # -- readiness ---------------------------------------------------------------------------------
     def update_research_ready_status(self, dates: DataFrame, require_sync: bool = True,
                                      feature_set_name: str = "core_v1") -> DataFrame:
-        validation = self.store.read("data_validation_result")
-        if validation is None:
-            validation = self.spark.createDataFrame([], "trade_date date, result string")
+        validation = self.validation_results(dates, "DAILY_PRICE").where(F.col("run_id") == 0)
         preflight = ledger.corporate_action_sync_preflight(self.store.ledger(), dates) if require_sync else None
         status = ledger.research_ready_status(
             dates, self.stored("market_days"), self.active(), self.raw_bars(),
-            validation.where(F.col("data_domain") == "DAILY_PRICE") if "data_domain" in validation.columns
-            else validation, self.adjusted(), self.feature_snapshot(feature_set_name), preflight)
+            validation, self.adjusted(), self.feature_snapshot(feature_set_name), preflight)
         status = self.store.replace("research_ready_status_run", status)
         stored = self.stored("ready_status")
         merged = keyed_merge(stored, status, ["trade_date"],

@@ -28,9 +28,7 @@ class Store:
         self.spark = spark
         self.root = (root or new_work_folder(spark, "store")).rstrip("/")
         self.base = dict(base or {})
-        self._created: set[str] = set()
         self._next_run_id: int | None = None
-        self._made_partitions: dict[str, set[str]] = {}
         self._run_batches: int | None = None
 
     # -- file system -----------------------------------------------------------------
@@ -79,19 +77,26 @@ class Store:
         number = int(version[1:]) + 1 if version else 1
         target = f"{self.path(name)}/v{number:06d}"
         df.write.mode("errorifexists").parquet(target)
-        self._created.add(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
     # -- partitioned series and snapshots ------------------------------------------------
-    def write_partitions(self, name: str, df: DataFrame, partition_cols: list[str]) -> None:
+    def write_partitions(self, name: str, df: DataFrame, partition_cols: list[str], replace_keys: DataFrame | None = None) -> None:
         """Dynamic-overwrite write: partitions present in ``df`` are replaced, others kept.
 
+        Stored partitions with the values in ``replace_keys`` are replaced too if ``df`` has no rows for them: they
+        keep one row without values, which reading leaves out. So a rebuild without rows takes effect whoever
+        wrote the partition.
+
         The rebalance hint lets adaptive execution split a hot partition value into
         several files and merge small ones, so one hot symbol or date does not
         become one huge task.
         """
         target = self.path(name)
-        before = self._partition_folders(target)
+        if replace_keys is not None and self.exists(target):
+            stored = self.spark.read.schema(df.schema).option("basePath", target).parquet(target).select(*partition_cols).distinct()
+            emptied = (stored.join(replace_keys, replace_keys.columns, "left_semi")
+                       .join(df.select(*partition_cols).distinct(), partition_cols, "left_anti"))
+            df = df.unionByName(emptied, allowMissingColumns=True)
         key = "spark.sql.adaptive.coalescePartitions.enabled"
         previous = self.spark.conf.get(key)
         # Coalescing would fold a small write into one task that writes every folder in turn.
@@ -102,38 +107,6 @@ class Store:
              .partitionBy(*partition_cols).parquet(target))
         finally:
             self.spark.conf.set(key, previous)
-        self._created.add(target)
-        made = self._partition_folders(target) - before
-        self._made_partitions.setdefault(name, set()).update(made)
-
-    def _partition_folders(self, table: str) -> set[str]:
-        """Relative folders holding data files below ``table`` (a metadata listing, no data read)."""
-        p, fs = self._fs_path(table)
-        if not fs.exists(p):
-            return set()
-        base = p.toUri().getPath().rstrip("/")
-        folders = set()
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            parent = files.next().getPath().getParent().toUri().getPath()
-            if parent != base and "/_" not in parent[len(base):] and "/." not in parent[len(base):]:
-                folders.add(parent[len(base) + 1:])
-        return folders
-
-    def remove_partitions(self, name: str, folders: list[str]) -> list[str]:
-        """Remove partition folders (relative to the table) that this store created itself."""
-        removed = []
-        table = self.path(name)
-        own = self._made_partitions.get(name, set())
-        for folder in folders:
-            if folder not in own:
-                continue
-            p, fs = self._fs_path(f"{table}/{folder}")
-            if fs.exists(p):
-                fs.delete(p, True)
-                own.discard(folder)
-                removed.append(folder)
-        return removed
 
     def write_series(self, name: str, df: DataFrame, partition_cols: list[str], partitioned: bool = True,
                      replace_keys: DataFrame | None = None) -> None:
@@ -146,7 +119,7 @@ class Store:
         over thousands of tiny files.
         """
         if partitioned:
-            self.write_partitions(name, df, partition_cols)
+            self.write_partitions(name, df, partition_cols, replace_keys)
             return
         current = self.read(name)
         if current is None:
@@ -161,14 +134,16 @@ class Store:
 
     def read_series(self, name: str, schema: StructType | str) -> DataFrame | None:
         if self._current_version(name) is not None:
-            return self.read(name).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+            return self.read(name).select(*(schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).names)
         return self.read_partitions(name, schema)
 
     def read_partitions(self, name: str, schema: StructType | str) -> DataFrame | None:
+        """The rows of a partitioned table. The first column of the schema is NULL in no row that was stored with values."""
         target = self.path(name)
         if not self.exists(target):
             return None
-        return (self.spark.read.schema(schema).option("basePath", target).parquet(target))
+        rows = self.spark.read.schema(schema).option("basePath", target).parquet(target)
+        return rows.where(F.col(rows.columns[0]).isNotNull())
 
     # -- run ledger -----------------------------------------------------------------------
     LEDGER_SCHEMA = ("ingest_run_id long, job_name string, data_domain string, target_date date, "
@@ -211,7 +186,6 @@ class Store:
         batch = f"{target}/batch={self._run_batches:06d}"
         rows.coalesce(1).write.mode("errorifexists").parquet(batch)
         self._run_batches += 1
-        self._created.add(target)
         written = self.spark.read.parquet(batch)
         self._next_run_id = written.agg(F.coalesce(F.max("ingest_run_id"), F.lit(top))).first()[0]
         return written

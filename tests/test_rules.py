@@ -116,18 +116,20 @@ def test_quality_checks(spark):
 def test_universe_reasons(spark):
     d = D(2026, 3, 9)
     dates = spark.createDataFrame([(d,)], "trade_date date")
-    raw = spark.createDataFrame([(d, 1, 5e7), (d, 2, 1e8), (d, 3, None), (d, 4, 2e8), (d, 5, 2e8), (d, 5, 2e8)],
-                                "trade_date date, instrument_id long, turnover double")
-    adj = spark.createDataFrame([(d, 1, "COMMON", 500.0), (d, 2, "COMMON", 1000.0), (d, 3, "COMMON", 5000.0),
-                                 (d, 4, "ETF", 10.0), (d, 5, "COMMON", 2000.0), (d, 5, "COMMON", 2000.0)],
-                                "trade_date date, instrument_id long, asset_type string, adj_close double")
-    inst = spark.createDataFrame([(i, f"00000{i}", "n", "KOSPI", "ACTIVE", True) for i in range(1, 6)],
+    raw = [(d, 1, 1, 0, 500.0, 5e7), (d, 2, 1, 1, 500.0, 1e8), (d, 3, 1, 2, 5000.0, None), (d, 4, 1, 3, 10.0, 2e8),
+           (d, 5, 1, 4, 2000.0, 2e8), (d, 5, 1, 4, 2000.0, 2e8),  # a repeated row
+           (d, 6, 1, 5, 2000.0, 2e8), (d, 6, 2, 0, 900.0, 2e8),  # passes first, fails in its last delivery
+           (d, 7, 2, 1, 900.0, 2e8), (d, 7, 2, 2, 2000.0, 2e8)]
+    bars = spark.createDataFrame(raw, "trade_date date, instrument_id long, response_id long, seq int, close double, turnover double")
+    adj = spark.createDataFrame([(d, i, "ETF" if i == 4 else "COMMON", 2.0 if i == 2 else 1.0) for _, i, *_ in raw],
+                                "trade_date date, instrument_id long, asset_type string, adjustment_factor double")
+    inst = spark.createDataFrame([(i, f"00000{i}", "n", "KOSPI", "ACTIVE", True) for i in range(1, 8)],
                                  "instrument_id long, symbol string, name_kr string, market_code string, "
                                  "listing_status string, is_tradable boolean")
-    out = build_universe_snapshot(raw, adj, inst, dates, min_price=1000, min_turnover=1e8, include_etf=False)
+    out = build_universe_snapshot(bars, adj, inst, dates, min_price=1000, min_turnover=1e8, include_etf=False)
     got = sorted((r["instrument_id"], r["exclusion_reason"], r["included_flag"]) for r in out.collect())
     assert got == [(1, "below_min_price", False), (2, None, True), (3, "below_min_turnover", False),
-                   (4, "etf_excluded", False)] + [(5, None, True)] * 4
+                   (4, "etf_excluded", False), (5, None, True), (6, "below_min_price", False), (7, None, True)]
 
 
 def test_keyed_merge_is_idempotent_and_null_safe(spark):
