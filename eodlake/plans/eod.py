@@ -37,8 +37,8 @@ def _stage_calls(p: Pipeline, day):
 
 def _outcome(p: Pipeline, day, stage_no: int) -> tuple:
     job, domain = DAILY_STAGES[stage_no - 1]
-    row = (p.store.ledger().where((F.col("job_name") == job) & (F.col("target_date") == F.lit(as_date(day))))
-           .orderBy(F.col("ingest_run_id").desc()).select("status", "row_count").first())
+    row = (p.last_runs.where((F.col("job_name") == job) & (F.col("target_date") == F.lit(as_date(day))))
+           .select("status", "row_count").first())
     status, count = (row["status"], row["row_count"]) if row is not None else ("FAILED", 0)
     return as_date(day), stage_no, job, domain, status, int(count or 0)
 
@@ -86,11 +86,14 @@ def eod_run_date(spark: SparkSession, folder: str, day, run_ts=None, store=None)
 def eod_catchup(spark: SparkSession, folder: str, dates: list, run_ts=None, store=None) -> DataFrame:
     """Run the build over dates in order, stopping after the first date with a FAILED stage.
 
-    Price and index rows are those requested on any date processed so far. With
-    a ``store`` that already holds runs, dates whose readiness stage finished are
-    skipped, so a rerun resumes from the first failed or unprocessed date.
+    Price and index rows are those requested on any date processed so far. They
+    are typed once for all dates, and each stage reads only what its date needs, so
+    the work grows in line with the dates. With a ``store`` that already holds runs,
+    dates whose readiness stage finished are skipped, so a rerun resumes from the
+    first failed or unprocessed date.
     """
     base = Pipeline(spark, folder, store=store, run_ts=run_ts)
+    typed = base.typed_feeds()
     ordered = sorted({as_date(d) for d in dates})
     finished = _finished_dates(base)
     outcomes: list[tuple] = []
@@ -99,15 +102,10 @@ def eod_catchup(spark: SparkSession, folder: str, dates: list, run_ts=None, stor
         if day in finished:
             continue
         processed.append(day)
-        requested = F.col("requested_date").isin(processed)
-        d = F.lit(day)
-        feeds = {
-            "price_feed": base.tables.price_feed.where(requested),
-            "index_feed": base.tables.index_feed.where(requested),
-            "calendar_feed": base.tables.calendar_feed.where(F.col("requested_date") <= d),
-            "instrument_feed": base.tables.instrument_feed.where(F.col("requested_date") <= d),
-        }
-        p = Pipeline(spark, folder, store=base.store, run_ts=base.run_ts, feeds=feeds)
+        on_processed_day, by_then = F.col("requested_date").isin(processed), F.col("requested_date") <= F.lit(day)
+        known = {name: rows.where(on_processed_day if name.startswith("normalized") else by_then) for name, rows in typed.items()}
+        p = Pipeline(spark, folder, store=base.store, run_ts=base.run_ts, typed=known,
+                     feeds={"instrument_feed": base.tables.instrument_feed.where(by_then)})
         day_outcomes = run_stages_for_date(p, day)
         outcomes.extend(day_outcomes)
         if any(o[4] == "FAILED" for o in day_outcomes):

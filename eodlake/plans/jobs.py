@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eodlake.functions.dates import as_date, date_frame, explicit_dates
 from eodlake.operators import actions as A
 from eodlake.operators import adjust, backtest, calendar, features, instruments, ledger, normalize, prices, quality, returns
-from eodlake.plans.pipeline import Pipeline
+from eodlake.plans.pipeline import STORED_TABLES, Pipeline
 from eodlake.sources import feeds
 from eodlake.sources.store import Store
 from eodlake.sources.tables import Tables
@@ -184,8 +184,15 @@ def action_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.action_type_counts(Pipeline(spark, folder, publish=set()).mapped_disclosures())
 
 
-def corporate_action_catchup(spark: SparkSession, folder: str) -> DataFrame:
-    return Pipeline(spark, folder, publish=set()).corporate_action_catchup()
+def open_store(spark: SparkSession, folder: str, root: str) -> Store:
+    """A store at a path of its own, so that a later run can go on where an earlier one stopped."""
+    tables = Tables(spark, folder)
+    return Store(spark, root, {name: getattr(tables, name) for name in STORED_TABLES})
+
+
+def corporate_action_catchup(spark: SparkSession, folder: str, start=None, end=None, store: Store | None = None) -> DataFrame:
+    """Sync day by day up to the first failed one; given the store of an earlier run, from its first unfinished day."""
+    return Pipeline(spark, folder, store=store, publish=set()).corporate_action_catchup(start, end)
 
 
 # -- stored bars ------------------------------------------------------------------------------------
@@ -501,13 +508,17 @@ def eod_run_date(spark: SparkSession, folder: str, day=DEFAULT_RUN_DATE) -> Data
     return eod.eod_run_date(spark, folder, day)
 
 
-def eod_catchup(spark: SparkSession, folder: str, dates=None, end=None, start=None) -> DataFrame:
-    """The build over explicit dates, else the discovered ones (end defaults to the stored calendar's last day)."""
+def eod_catchup(spark: SparkSession, folder: str, dates=None, end=None, start=None, store: Store | None = None,
+                run_ts=None) -> DataFrame:
+    """The build over explicit dates, else the discovered ones (end defaults to the stored calendar's last day).
+
+    Given the store of an earlier run, it resumes from the first date that failed or wasn't reached.
+    """
     from eodlake.plans import eod
     if dates is None:
         found = discover_catchup_dates(spark, folder, end=end, start=start)
         dates = [r["trade_date"] for r in found.select("trade_date").collect()]
-    return eod.eod_catchup(spark, folder, dates)
+    return eod.eod_catchup(spark, folder, dates, run_ts, store)
 
 
 # -- streams ---------------------------------------------------------------------------------------------

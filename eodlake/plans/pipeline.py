@@ -67,7 +67,7 @@ class Pipeline:
                  typed: dict[str, DataFrame] | None = None):
         """``publish`` names the series tables written as Hive-style partitions (True: all);
         the others are kept as flat versioned tables with the same replace-by-date semantics.
-        ``typed`` gives feeds that are typed already, as ``normalized_price_feed`` and ``normalized_index_feed``."""
+        ``typed`` gives feeds that are typed already, under the names that :meth:`typed_feeds` uses."""
         self.spark = spark
         self.publish = publish
         self.tables = Tables(spark, folder)
@@ -76,6 +76,7 @@ class Pipeline:
         self.feeds = dict(feeds or {})
         self._memo: dict[str, DataFrame] = dict(typed or {})
         self._requested: dict[str, tuple] = {}
+        self.last_runs: DataFrame | None = None
 
     def _partitioned(self, name: str) -> bool:
         return self.publish is True or (isinstance(self.publish, set) and name in self.publish)
@@ -130,18 +131,28 @@ class Pipeline:
     def active(self) -> DataFrame:
         return instruments.active_tradable_instruments(self.master())
 
+    def _typed(self, name: str, parse, feed: str) -> DataFrame:
+        """A feed typed once per pipeline and kept as a store table."""
+        if name not in self._memo:
+            self._memo[name] = self.store.replace(self._scratch(name), parse(self.feed(feed)))
+        return self._memo[name]
+
     def normalized_prices(self) -> DataFrame:
-        """The typed price feed, parsed once per pipeline and kept as a store table."""
-        if "normalized_price_feed" not in self._memo:
-            typed = normalize.normalize_price_feed(self.feed("price_feed"))
-            self._memo["normalized_price_feed"] = self.store.replace(self._scratch("normalized_price_feed"), typed)
-        return self._memo["normalized_price_feed"]
+        return self._typed("normalized_price_feed", normalize.normalize_price_feed, "price_feed")
 
     def normalized_index(self) -> DataFrame:
-        if "normalized_index_feed" not in self._memo:
-            typed = normalize.normalize_index_feed(self.feed("index_feed"))
-            self._memo["normalized_index_feed"] = self.store.replace(self._scratch("normalized_index_feed"), typed)
-        return self._memo["normalized_index_feed"]
+        return self._typed("normalized_index_feed", normalize.normalize_index_feed, "index_feed")
+
+    def calendar_records(self) -> DataFrame:
+        return self._typed("calendar_records", normalize.normalize_calendar_feed, "calendar_feed")
+
+    def instrument_records(self) -> DataFrame:
+        return self._typed("instrument_records", instruments.instrument_records, "instrument_feed")
+
+    def typed_feeds(self) -> dict[str, DataFrame]:
+        """All feeds of the daily stages, typed."""
+        return {"normalized_price_feed": self.normalized_prices(), "normalized_index_feed": self.normalized_index(),
+                "calendar_records": self.calendar_records(), "instrument_records": self.instrument_records()}
 
     def _scratch(self, name: str) -> str:
         return f"{name}_{id(self):x}"
@@ -149,11 +160,12 @@ class Pipeline:
     def log_runs(self, runs: DataFrame, job_name: str, data_domain: str, order_no: int) -> DataFrame:
         rows = runs.select(F.lit(job_name).alias("job_name"), F.lit(data_domain).alias("data_domain"),
                            "target_date", "status", "row_count", F.lit(order_no).alias("order_no"))
-        return self.store.append_runs(rows, self.run_ts)
+        self.last_runs = self.store.append_runs(rows, self.run_ts)
+        return self.last_runs
 
     # -- calendar and instruments ---------------------------------------------------------------
     def sync_market_calendar(self, start, end) -> DataFrame:
-        rows = normalize.normalize_calendar_feed(self.feed("calendar_feed"))
+        rows = self.calendar_records()
         merged = calendar.sync_market_calendar(self.stored("market_days"), rows, start, end, self.run_ts)
         out = self.store.replace("market_days_merged", merged)
         self.store.replace("market_days", out.drop("change"))
@@ -170,7 +182,7 @@ class Pipeline:
         Returns (merged master with change, incoming records with ids, failed flag).
         """
         feed = self.feed("instrument_feed")
-        records = instruments.instrument_records(feed)
+        records = self.instrument_records()
         target = self.spark.createDataFrame([(as_date(target_date),)], "target_date date")
         snaps = instruments.snapshot_dates(feed, records, target)
         snap = snaps.first()
@@ -180,8 +192,9 @@ class Pipeline:
             empty = instruments.incoming_instruments(records, snaps.where(F.lit(False)))
             return merged, empty.withColumn("instrument_id", F.lit(None).cast("long")), snap is not None
         incoming = instruments.incoming_instruments(records, snaps)
-        merged = instruments.sync_instrument_master(stored, incoming)
-        return merged, instruments.with_instrument_ids(incoming, merged), False
+        merged = self.store.replace("instrument_master_merged", instruments.sync_instrument_master(stored, incoming))
+        with_ids = self.store.replace("instruments_incoming", instruments.with_instrument_ids(incoming, merged))
+        return merged, with_ids, False
 
     def _merge(self, name: str, incoming: DataFrame, keys: list[str]) -> None:
         """Upsert rows into a stored table by their keys; what earlier syncs left stays."""
@@ -190,8 +203,7 @@ class Pipeline:
         self.store.replace(name, incoming if stored is None else keyed_merge(stored, incoming, keys, values).drop("change"))
 
     def sync_instrument_master(self, target_date) -> DataFrame:
-        merged, incoming, failed = self.instrument_sync(target_date)
-        out = self.store.replace("instrument_master_merged", merged)
+        out, incoming, failed = self.instrument_sync(target_date)
         created = (self.master().select("instrument_id", "created_at"))
         self.store.replace("instrument_master",
                            out.drop("change").join(created, "instrument_id", "left")
@@ -307,8 +319,16 @@ class Pipeline:
         self.store.write_partitions("delivered_bars", prices.delivered_bars(raw), ["requested_date"])
         return prices.current_daily_bars(self.store.read_partitions("delivered_bars", DELIVERED_SCHEMA))
 
-    def raw_bars(self, name: str = "daily_price_raw") -> DataFrame:
-        return self.read_series(name, RAW_SCHEMA)
+    def raw_bars(self, name: str = "daily_price_raw", dates: DataFrame | None = None) -> DataFrame:
+        return self._spanned(self.read_series(name, RAW_SCHEMA), dates)
+
+    @staticmethod
+    def _spanned(rows: DataFrame, dates: DataFrame | None) -> DataFrame:
+        """Rows between the first and the last of the dates, as literals, so that only their partitions are read."""
+        if dates is None:
+            return rows
+        first, last = dates.agg(F.min("trade_date"), F.max("trade_date")).first()
+        return rows.where(F.col("trade_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
     def ingest_index_daily(self, start=None, end=None) -> DataFrame:
         start, end = self.requested_span(start, end, ("index_feed",))
@@ -325,8 +345,8 @@ class Pipeline:
         self.log_runs(runs, "ingest_index_daily", "INDEX", 4)
         return self.index_rows()
 
-    def index_rows(self) -> DataFrame:
-        return self.read_series("index_daily", INDEX_SCHEMA)
+    def index_rows(self, dates: DataFrame | None = None) -> DataFrame:
+        return self._spanned(self.read_series("index_daily", INDEX_SCHEMA), dates)
 
     def daily_bars(self) -> DataFrame:
         """Raw bars of the markets the daily stages read; other markets are never read."""
@@ -339,7 +359,7 @@ class Pipeline:
 
         With ``on_time``, a date is judged by what was requested by then, without later deliveries.
         """
-        bars, index_rows = self.raw_bars(), self.index_rows()
+        bars, index_rows = self.raw_bars(dates=dates), self.index_rows(dates)
         if on_time:
             bars, index_rows = (rows.where(F.col("requested_date") <= F.col("trade_date")) for rows in (bars, index_rows))
         results = quality.validate_daily_market_data(bars, index_rows, self.active(), dates)
@@ -365,7 +385,7 @@ class Pipeline:
     def build_price_adjustment_factor(self, dates: DataFrame,
                                       factor_version: str = adjust.DEFAULT_FACTOR_VERSION) -> DataFrame:
         """Store each date's factors under the version; only partitions of that version and these dates change."""
-        built = adjust.build_price_adjustment_factor(self.raw_bars(), self.stored("action_events"), dates,
+        built = adjust.build_price_adjustment_factor(self.raw_bars(dates=dates), self.stored("action_events"), dates,
                                                      factor_version)
         replaced = dates.select("trade_date", F.lit(factor_version).alias("factor_version"))
         self.write_series("price_adjustment_factor", built, ["factor_version", "trade_date"], replaced)
@@ -390,15 +410,15 @@ class Pipeline:
 
     def build_daily_price_adjusted(self, dates: DataFrame,
                                    adjustment_version: str = adjust.DEFAULT_FACTOR_VERSION) -> DataFrame:
-        built = adjust.build_daily_price_adjusted(self.raw_bars(), self.factors(), dates, self.run_ts,
+        built = adjust.build_daily_price_adjusted(self.raw_bars(dates=dates), self.factors([adjustment_version], dates), dates, self.run_ts,
                                                   adjustment_version)
         self.write_series("daily_price_adjusted", with_date_parts(built), ["asset_type", "year", "month", "trade_date"],
                           dates.select("trade_date"))
         self._log_counts(built, dates, "build_daily_price_adjusted", "ADJUSTED", 7, "trade_date")
-        return self.adjusted().join(dates, "trade_date", "left_semi")
+        return self.adjusted(dates).join(dates, "trade_date", "left_semi")
 
-    def adjusted(self) -> DataFrame:
-        return self.read_series("daily_price_adjusted", ADJUSTED_SCHEMA)
+    def adjusted(self, dates: DataFrame | None = None) -> DataFrame:
+        return self._spanned(self.read_series("daily_price_adjusted", ADJUSTED_SCHEMA), dates)
 
     def _log_counts(self, built: DataFrame, dates: DataFrame, job: str, domain: str, order_no: int,
                     date_name: str) -> None:
@@ -413,7 +433,7 @@ class Pipeline:
                                 min_price: float = U.DEFAULT_MIN_PRICE, min_turnover: float = U.DEFAULT_MIN_TURNOVER,
                                 include_etf: bool = True, instrument_table: DataFrame | None = None) -> DataFrame:
         inst = instrument_table if instrument_table is not None else self.active()
-        built = U.build_universe_snapshot(self.raw_bars(), self.adjusted(), inst, dates, universe_name,
+        built = U.build_universe_snapshot(self.raw_bars(dates=dates), self.adjusted(dates), inst, dates, universe_name,
                                           min_price, min_turnover, include_etf)
         self.write_series("universe_snapshot", built, ["universe_name", "snapshot_date"], dates.select(
             F.lit(universe_name).alias("universe_name"), F.col("trade_date").alias("snapshot_date")))
@@ -463,8 +483,8 @@ class Pipeline:
         validation = self.validation_results(dates, "DAILY_PRICE").where(F.col("run_id") == 0)
         preflight = ledger.corporate_action_sync_preflight(self.store.ledger(), dates) if require_sync else None
         status = ledger.research_ready_status(
-            dates, self.stored("market_days"), self.active(), self.raw_bars(),
-            validation, self.adjusted(), self.feature_snapshot(feature_set_name), preflight)
+            dates, self.stored("market_days"), self.active(), self.raw_bars(dates=dates),
+            validation, self.adjusted(dates), self.feature_snapshot(feature_set_name), preflight)
         status = self.store.replace("research_ready_status_run", status)
         stored = self.stored("ready_status")
         merged = keyed_merge(stored, status, ["trade_date"],
