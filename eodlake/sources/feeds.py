@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,string>"
+#: A number outside of strings, after everything since the number before it.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARKS = [chr(0xE000 + n) for n in range(8)]  # private characters
 _FAILED_ITEM_TYPE = "array<struct<position:int,record:map<string,string>,payload:string>>"
 
 
@@ -24,24 +27,41 @@ def _first_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1)
 
 
+def _with_quoted_numbers(responses: DataFrame) -> DataFrame:
+    """Add ``_quoted``: the body with each number as text after a mark that the body doesn't contain, and ``_mark``.
+
+    Parsing would write numbers anew (1.50 as 1.5); text stays as it is.
+    """
+    free = [(F.lit(mark), ~F.col("body").contains(mark) & ~F.lower("body").contains(f"\\u{ord(mark):x}")) for mark in _MARKS]
+    return (responses.withColumn("_mark", F.coalesce(*[F.when(unused, mark) for mark, unused in free]))
+            .withColumn("_quoted", F.regexp_replace(F.col("body"), F.lit(_NUMBER), F.concat(F.lit('$1"'), F.col("_mark"), F.lit('$2"')))))
+
+
+def _as_written(value: Column, mark: Column) -> Column:
+    """A member's text without the marks and quotes that its numbers got."""
+    nested = F.regexp_replace(value, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+    return F.when(value.startswith(mark), F.substring(value, F.lit(2), F.length(value))).otherwise(nested)
+
+
 def _element_texts(array_text: Column) -> Column:
-    """The elements of a JSON array as JSON text, numbers kept in their written form."""
+    """The elements of a JSON array as JSON text."""
     return F.from_json(array_text, "array<string>")
 
 
-def _object_items(elements: Column, texts: Column) -> Column:
+def _object_items(elements: Column, texts: Column, mark: Column) -> Column:
     """Array of (position, record, payload) for the object elements, positions counting every element.
 
     ``elements`` (VARIANT) decides which elements are objects and gives the
     payload with members sorted by name; ``texts`` (the same elements as JSON
-    text) gives the record values, so numbers keep the form they were written in.
+    text, numbers quoted) gives the record values.
     """
     indexed = F.transform(
         elements,
         lambda x, i: F.struct(
             i.cast("int").alias("position"),
             F.when(F.try_variant_get(x, "$", "map<string,variant>").isNotNull(),
-                   F.from_json(F.element_at(texts, i + 1), RECORD_TYPE)).alias("record"),
+                   F.transform_values(F.from_json(F.element_at(texts, i + 1), RECORD_TYPE),
+                                      lambda _, value: _as_written(value, mark))).alias("record"),
             F.to_json(x).alias("payload")))
     return F.filter(indexed, lambda s: s["record"].isNotNull())
 
@@ -57,10 +77,11 @@ def unwrap_feed(responses: DataFrame, data_key: str = "data") -> DataFrame:
     as_array = F.try_variant_get(v, "$", "array<variant>")
     under_key = F.try_variant_get(v, _member_path(data_key), "array<variant>")
     elements = F.coalesce(as_array, under_key)
-    texts = (F.when(as_array.isNotNull(), _element_texts(F.col("body")))
-             .otherwise(_element_texts(F.get_json_object(F.col("body"), f"$.{data_key}"))))
-    staged = responses.select("response_id", "requested_date", elements.alias("_elements"), texts.alias("_texts"))
-    items = F.when(F.col("_elements").isNotNull(), _object_items(F.col("_elements"), F.col("_texts")))
+    quoted = F.col("_quoted")
+    texts = (F.when(as_array.isNotNull(), _element_texts(quoted))
+             .otherwise(_element_texts(F.get_json_object(quoted, f"$.{data_key}"))))
+    staged = _with_quoted_numbers(responses).select("response_id", "requested_date", "_mark", elements.alias("_elements"), texts.alias("_texts"))
+    items = F.when(F.col("_elements").isNotNull(), _object_items(F.col("_elements"), F.col("_texts"), F.col("_mark")))
     out = (staged.select("response_id", "requested_date",
                          F.col("_elements").isNotNull().alias("ok"),
                          F.explode(F.coalesce(items, _failed_items())).alias("_item"))
@@ -104,14 +125,15 @@ def unwrap_status_feed(responses: DataFrame, status_key: str = "status",
     listed = F.coalesce(under_list, F.try_variant_get(v, _member_path("data"), "array<variant>"))
     elements = (F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
                 .when(is_object & ~status_failed, listed))
-    texts = (F.when(is_array, _element_texts(body))
-             .when(under_list.isNotNull(), _element_texts(F.get_json_object(body, f"$.{list_key}")))
-             .otherwise(_element_texts(F.get_json_object(body, "$.data"))))
+    quoted = F.col("_quoted")
+    texts = (F.when(is_array, _element_texts(quoted))
+             .when(under_list.isNotNull(), _element_texts(F.get_json_object(quoted, f"$.{list_key}")))
+             .otherwise(_element_texts(F.get_json_object(quoted, "$.data"))))
     error = (F.when(status_failed, message)
              .when(elements.isNull(), F.lit("unsupported format")))
-    staged = responses.select("response_id", "requested_date", elements.alias("_elements"), texts.alias("_texts"),
+    staged = _with_quoted_numbers(responses).select("response_id", "requested_date", "_mark", elements.alias("_elements"), texts.alias("_texts"),
                               error.alias("error"))
-    items = F.when(F.col("error").isNull(), _object_items(F.col("_elements"), F.col("_texts")))
+    items = F.when(F.col("error").isNull(), _object_items(F.col("_elements"), F.col("_texts"), F.col("_mark")))
     return (staged.select("response_id", "requested_date", F.col("error").isNull().alias("ok"), "error",
                           F.explode(F.coalesce(items, _failed_items())).alias("_item"))
             .select("response_id", "requested_date", F.col("_item.position").alias("position"),

@@ -108,6 +108,19 @@ def test_unwrap_feed_shapes(spark):
                    (2, 0, True, {"a": "x "}), (3, -1, False, None), (4, -1, False, None), (5, -1, False, None)]
 
 
+def test_numbers_stay_as_written(spark):
+    record = ('{"a": 1.50, "b": -1E3, "c1": 12345678901234567890.123, "d": {"x": [1.0, "2.50", {"y": -0.10}]}, "e": "7.0", '
+              '"f": "\\"1.0", "g": true, "h": [], "i": "\ue0001", "j": "-"}')
+    kept = {"a": "1.50", "b": "-1E3", "c1": "12345678901234567890.123", "d": '{"x":[1.0,"2.50",{"y":-0.10}]}', "e": "7.0",
+            "f": '"1.0', "g": "true", "h": "[]", "i": "\ue0001", "j": "-"}
+    bodies = [f"[{record}]", f'{{"data": [5, {record}]}}', f'{{"n": 1.0, "data": [{record.replace(chr(0xE000), "x")}]}}']
+    bodies.append("[" + ", ".join(['{"long": 1.10}'] * 50_000) + "]")
+    for unwrap in (unwrap_feed, unwrap_status_feed):
+        rows = unwrap(_responses(spark, bodies)).collect()
+        got = {r["response_id"]: dict(r["record"]) for r in rows}
+        assert got == {1: kept, 2: kept, 3: kept | {"i": "x1"}, 4: {"long": "1.10"}} and len(rows) == 50_003
+
+
 def test_unwrap_status_feed(spark):
     bodies = ['{"status": "000", "message": "ok", "list": [{"a": "1"}]}', '{"status": "013", "message": "no data"}',
               '{"status": "020", "msg": "limit"}', '{"status": "020"}', '{"rows": []}', '[{"a": "2"}]']
