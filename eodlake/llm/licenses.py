@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,12 +21,11 @@ from pyspark.sql import DataFrame, functions as F
 from eodlake.llm.texts import blocks
 
 
-
-def gnu_headers() -> list[tuple[str, str]]:
-    """The file headers of the GNU licenses, from where they no longer name the program."""
+def gnu_notices() -> list[tuple[str, str]]:
+    """The file headers of the GNU licenses, from where they no longer name the program, and their short notices."""
     headers = []
     for family, title, versions in (("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2", "2.1", "3")),
-                                    ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))):
+                                    ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("1", "3"))):
         start = f"free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License"
         publisher = "as published by the Free Software Foundation"
         for version in versions:
@@ -36,6 +36,8 @@ def gnu_headers() -> list[tuple[str, str]]:
                 (f"{name}-or-later", f"{start} {publisher}, either version {version}, or (at your option) any later version."),
                 (f"{name}-only", f"{start} {publisher}, version {version}."),
                 (f"{name}-only", f"{start} version {version} {publisher}."),
+                (f"{name}-only", f"This work is licensed under the GNU {title} Public License, version {version}."),
+                (f"{name}-only", f"GNU {title} Public License, version {version}"),
             ]
     return headers
 
@@ -46,12 +48,8 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -60,10 +58,18 @@ NOTICES = [
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    *gnu_headers(),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *gnu_notices(),
 ]
+#: The BSD licenses begin alike; a clause after the common beginning tells which one it is.
+LATER_CLAUSES = {"BSD-2-Clause": [("all advertising materials", "BSD-4-Clause"), ("neither the name", "BSD-3-Clause"),
+                                  ("name of the author may not", "BSD-3-Clause")]}
+CLAUSES_WITHIN = 2_000
+#: Words that tell licenses apart, like any with a digit: none of them may differ.
+TELLING = set("mit apache mozilla gnu general lesser library affero isc cc by by-sa by-nc by-nc-sa by-nd by-nc-nd either later".split())
+OR_LATER = re.compile(r"[\s,;(]*or\b[^.;]{0,40}?\blater\b", re.IGNORECASE)
 #: Every notice has one of these, so text without them needs no compression.
-CUES = "licen[sc]e|permission is|permission to use|redistribution and use|public domain"
+CUES = r"licen[sc]e|permission\s+is|permission\s+to\s+use|redistribution\s+and\s+use|public\s+domain"
 #: Words that may differ, as a share of the notice's; rounded down.
 MOST_CHANGED = 0.1
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -98,7 +104,7 @@ class NoticeFinder:
                 continue
             start = max(done, cue.start() - self.reach)
             block = text[start:cue.end() + self.reach]
-            data = block.lower().encode(errors="replace")
+            data = " ".join(block.lower().split()).encode(errors="replace")
             whole = len(self.plain.compress(data))
             line = SPDX_LINE.match(text, max(done, cue.start() - len("SPDX-")))
             if line:
@@ -118,7 +124,7 @@ class NoticeFinder:
             if best:
                 _, _, i, (first, last, changed) = best
                 done = start + last
-                yield self.names[i], start + first, last - first, changed, saved[i]
+                yield _full_name(self.names[i], text[done:done + CLAUSES_WITHIN]), start + first, last - first, changed, saved[i]
 
     def _confirm(self, i: int, block: str, cue: int) -> tuple[int, int, int] | None:
         """Bounds of the notice around the cue and the number of words that differ, if they are few."""
@@ -135,15 +141,27 @@ class NoticeFinder:
             return None
         first, last = runs[0].b, runs[-1].b + runs[-1].size
         same = sum(run.size for run in runs)
+        differing = Counter(wanted) - (kept := Counter(word for run in runs for word in wanted[run.a:run.a + run.size]))
+        differing += Counter(found[first:last]) - kept
+        if any(word in TELLING or any(map(str.isdecimal, word)) for word in differing):
+            return None
         changed = max(len(wanted), last - first) - same
         return (part[first].start(), part[last - 1].end(), changed) if changed <= MOST_CHANGED * len(wanted) else None
 
 
+def _full_name(name: str, following: str) -> str:
+    """The license that a notice names, given the text after it."""
+    if name.endswith("-only") and OR_LATER.match(following):
+        return name.removesuffix("-only") + "-or-later"
+    clauses = " ".join(WORD.findall(following.lower())).partition("redistribution and use in source and binary forms with")[0]
+    return next((other for clause, other in LATER_CLAUSES.get(name, []) if clause in clauses), name)
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Finds license notices in whole texts, whatever their case, spacing and line breaks.
 
     Returns doc_id, license, start and length (characters), changed_words and bytes_saved: one row for each
-    place where a notice stands with at most a tenth of its words changed, and one for each SPDX identifier line,
+    place where a notice stands with at most a tenth of its words changed (but none that names a license or version), and one for each SPDX identifier line,
     whose license is the expression in it. Null and empty texts have none.
     Repeated rows give repeated results; other columns are ignored.
     """

@@ -1,6 +1,6 @@
 """Text quality by positive-unlabelled learning.
 
-Trusted good texts and unlabelled web text are enough: with the share of good texts known, the risk of a
+Trusted good texts and unlabelled web text are enough: with the share of good texts estimated, the risk of a
 classifier on the bad ones is its risk on unlabelled text less that on the good. That estimate is kept from
 falling below zero, or a flexible model would fit its own sample.
 """
@@ -52,7 +52,11 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is good."""
-        inputs = np.clip((features(texts) - self.mean) / self.scale, -8, 8)
+        return self.chances(features(texts))
+
+    def chances(self, shapes: np.ndarray) -> np.ndarray:
+        """The same for texts of which the features are given."""
+        inputs = np.clip((shapes - self.mean) / self.scale, -8, 8)
         return 1 / (1 + np.exp(-_forward(self.weights, inputs)[1]))
 
 
@@ -88,20 +92,42 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     return QualityModel(mean, scale, weights)
 
 
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled, given the features of both.
+
+    Above any threshold of a score, unlabelled texts are at least as frequent as the good ones among them. So the
+    share is at most the ratio of both frequencies, and close to it where hardly any bad text scores as high. One half
+    of the rows gives the score and the other the ratio, then the other way round; the lower of both bounds counts.
+    """
+    bounds = []
+    for learnt, judged in ((0, 1), (1, 0)):
+        model = fit(good[learnt::2], unlabelled[learnt::2], 0.5)
+        trusted, others = (np.sort(model.chances(rows[judged::2])) for rows in (good, unlabelled))
+        thresholds = np.unique(trusted)
+        above = [1 - np.searchsorted(rows, thresholds) / len(rows) for rows in (trusted, others)]
+        room = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (trusted, others))  # for the chance in small samples
+        best = np.argmin((above[1] + room) / above[0])
+        bounds.append(above[1][best] / above[0][best])
+    return float(np.clip(min(bounds), 1 / len(unlabelled), 1))
+
+
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = 6_000) -> QualityModel:
     """Learns from texts that labels (doc_id, quality) mark 1, and from docs as unlabelled text.
 
-    The share of good texts is estimated from the labels. At most about most_rows texts of either kind are
-    used, drawn by a hash of doc_id. Null labels and texts don't count. Raises ValueError without good texts.
+    Other labels aren't used: the share of good texts is estimated from both kinds. At most about most_rows texts
+    of either kind are used, drawn by a hash of doc_id. Null labels and texts don't count. Raises ValueError
+    without good texts, unless docs is empty: then there is nothing to score, and the model gives 0.5.
     """
-    marked = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    counted = marked.agg(F.count("*").alias("n"), F.sum(F.col("quality").cast("long")).alias("good")).first()
-    total = docs.count()
-    if not counted["good"] or not total:
+    marked = labels.where("quality = 1 and doc_id is not null").select("doc_id")
+    count, total = marked.count(), docs.count()
+    if not total:
+        width = features(pa.array([""])).shape[1]
+        return QualityModel(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
+    if not count:
         raise ValueError("no text that is marked as good")
     draw = lambda n, seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) < 1_000_003 * most_rows / n
     # Bounded by most_rows, so it can go to every executor.
-    trusted = F.broadcast(marked.where("quality = 1").where(draw(counted["good"], 1)).select("doc_id").distinct())
+    trusted = F.broadcast(marked.where(draw(count, 1)).distinct())
     both = docs.where("text is not null").select("doc_id", "text").join(
         trusted.withColumn("good", F.lit(True)), "doc_id", "left").withColumn("drawn", F.coalesce(draw(total, 2), F.lit(False)))
     rows = both.where("good or drawn").select(F.coalesce("good", F.lit(False)).alias("good"), "drawn", "text").mapInArrow(
@@ -111,7 +137,11 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 6_000) -> Quality
     if not good.any() or not drawn.any():
         raise ValueError("no text that is marked as good")
     order = np.lexsort(shapes.T)  # the same model wherever the rows come from
-    return fit(shapes[order][good[order]], shapes[order][drawn[order]], counted["good"] / counted["n"])
+    trusted, unlabelled = shapes[order][good[order]], shapes[order][drawn[order]]
+    mixed = np.random.default_rng(5)  # so that both halves of the estimate are alike
+    if min(len(trusted), len(unlabelled)) < 2:
+        return fit(trusted, unlabelled, 0.5)  # too few to estimate anything
+    return fit(trusted, unlabelled, estimated_prior(mixed.permutation(trusted), mixed.permutation(unlabelled)))
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -193,6 +193,45 @@ def test_usual_file_headers():
         assert all(saved > 0 for *_, saved in found)
 
 
+def test_names_versions_and_clauses_are_told_apart():
+    bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the "
+           "following conditions\n * are met:\n * 1. Redistributions of source code must retain the above copyright notice.\n"
+           " * 2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    third = " * 3. Neither the name of the holder nor the names of its\n *    contributors may be used to endorse products.\n"
+    finder = NoticeFinder(NOTICES)
+    cases = [(bsd, ["BSD-2-Clause"]), (bsd + third, ["BSD-3-Clause"]), (bsd + bsd + third, ["BSD-2-Clause", "BSD-3-Clause"]),
+             (bsd + " * 3. All advertising materials mentioning features must say so.\n" + third, ["BSD-4-Clause"]),
+             ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+             ("Licensed under CC BY-ND 4.0.", []), ("Licensed under the Apache License, Version 1.1.", [])]
+    for family, title, versions in (("GPL", "General", "123"), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", "13")):
+        for version in versions:
+            name = f"{family}-{version if '.' in version else version + '.0'}"
+            for start in ("", "This work is licensed under the ", "It comes under the "):
+                text = f"{start}GNU {title} Public License, version {version}"
+                cases += [(text, [f"{name}-only"]), (f"{text}, or (at your option) any later version.", [f"{name}-or-later"])]
+    cases.append(("GNU General Public License, version 4", []))
+    for text, names in cases:
+        assert [name for name, *_ in finder.find(text)] == names, text
+
+
+def test_notices_are_those_of_a_plain_comparison_of_words():
+    """Every notice stands in made-up prose, as it is or with one word changed."""
+    draw = random.Random(9)
+    finder = NoticeFinder(NOTICES)
+    for name, notice in NOTICES:
+        words = notice.split()
+        for changed in (None, draw.randrange(len(words))):
+            text = [*words[:changed], "other", *words[changed + 1:]] if changed is not None else words
+            found = list(finder.find(f"{prose(draw, 30)}.\n{'  '.join(text)}\n{prose(draw, 30)}"))
+            plain = {other for other, wanted in NOTICES
+                     if f" {' '.join(wanted.lower().rstrip('.').split())} " in f" {' '.join(text).lower().rstrip('.')} "}
+            if changed is None:
+                assert [x[0] for x in found] == [name] and found[0][3] == 0 and name in plain
+            else:
+                version = lambda license: license.removesuffix("-only").removesuffix("-or-later")
+                assert {version(x[0]) for x in found} <= {version(x) for x in plain | {name}}
+
+
 def test_licenses(spark):
     rows = [(1, "Text.\nLicensed under  the\nApache License, Version 2.0. More text"), (2, "the license of a poet"),
             (3, None), (4, ""), (5, "RELEASED UNDER THE MIT LICENSE."), (6, "This work is licensed under the GNU "
@@ -230,6 +269,16 @@ def test_languages_and_quality_of_held_out_texts(spark):
     assert sum(r.predicted == r.quality for r in scored) >= 0.9 * len(scored)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_the_share_of_good_texts_is_estimated(share):
+    import numpy as np
+
+    draw = np.random.default_rng(1)
+    rows = lambda count, centre: draw.normal(centre, 1, (count, 4))
+    mixed = draw.permutation(np.concatenate([rows(int(4000 * share), 1.5), rows(4000 - int(4000 * share), -1.5)]))
+    assert abs(quality.estimated_prior(rows(2000, 1.5), mixed) - share) < 0.05
+
+
 def test_languages_and_quality_of_odd_texts(spark, docs):
     train = spark.createDataFrame([("en", "the cat and the dog"), ("fr", "le chat et la souris"), (None, "x"), ("en", None)],
                                   "lang string, text string")
@@ -238,4 +287,5 @@ def test_languages_and_quality_of_odd_texts(spark, docs):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert {r.lang_pred for r in language.identify(docs, language.train(train.limit(0))).collect()} == {"und"}
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    assert quality.score(docs.limit(0), quality.train(docs.limit(0), labels)).count() == 0
     assert all(0 <= r.score <= 1 for r in quality.score(docs, quality.train(docs, labels)).collect())
