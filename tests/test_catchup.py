@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from eodlake.plans import jobs
 from eodlake.plans.pipeline import (ADJUSTED_SCHEMA, FACTOR_SCHEMA, FEATURE_SCHEMA, INDEX_SCHEMA, RAW_SCHEMA, UNIVERSE_SCHEMA,
-                                    VALIDATION_SCHEMA)
+                                    VALIDATION_SCHEMA, open_store)
 from tests.compare import CLOCK_COLUMNS, rows_of
 from tests.conftest import data_folder
 
@@ -32,13 +32,13 @@ def test_resuming_after_a_failure_equals_one_run(spark, tmp_path):
             os.symlink(f"{folder}/{name}", late / name)
     feed = pq.read_table(f"{folder}/price_feed.parquet")  # the second date's prices haven't arrived yet
     pq.write_table(feed.filter(pc.not_equal(feed["requested_date"].cast("string"), DATES[1])), late / "price_feed.parquet")
-    stopped = jobs.eod_catchup(spark, str(late), DATES, store=jobs.open_store(spark, folder, str(tmp_path / "a"))).collect()
+    stopped = jobs.eod_catchup(spark, str(late), DATES, store=open_store(spark, folder, str(tmp_path / "a"))).collect()
     last = max(stopped, key=lambda r: (r.target_date, r.stage_no))
     assert (str(last.target_date), last.stage_no, last.status, last.overall) == (DATES[1], 3, "FAILED", "FAILED")
-    resumed = jobs.open_store(spark, folder, str(tmp_path / "a"))
+    resumed = open_store(spark, folder, str(tmp_path / "a"))
     rows = jobs.eod_catchup(spark, folder, DATES, store=resumed).collect()
     assert {str(r.target_date) for r in rows} == set(DATES[1:]) and len(rows) == 20
-    whole = jobs.open_store(spark, folder, str(tmp_path / "b"))
+    whole = open_store(spark, folder, str(tmp_path / "b"))
     assert len(jobs.eod_catchup(spark, folder, DATES, store=whole).collect()) == 30
     expected = _state(whole)
     assert all(expected.values())
