@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.dates import date_col
-from eodlake.functions.events import affects_price, canonical_event_type, factor_event_type
+from eodlake.functions.events import UNKNOWN_TYPE, affects_price, canonical_event_type, factor_event_type
 from eodlake.operators.merge import keyed_merge, last_per_key
 from eodlake.operators.normalize import normalize_action_records
 from eodlake.sources.feeds import unwrap_status_feed
@@ -216,3 +216,23 @@ def catchup_cut(summary: DataFrame) -> DataFrame:
     return kept.drop("_cut").crossJoin(overall)
 
 
+def consolidate_corporate_actions(disclosures: DataFrame, preferred: DataFrame) -> DataFrame:
+    """One current event per corporate action, however often it was sent again or corrected.
+
+    Disclosures of one instrument, type and announcement are one action; without an announcement the other dates must
+    agree too. The version that was new last counts, so an old one sent again undoes no correction. corrected_on is the
+    day on which the current version first came, if there was another.
+    """
+    typed = disclosures.where("error_count = 0").join(preferred.select("symbol", "instrument_id"), "symbol").select(
+        *ARRIVAL, "instrument_id", factor_event_type(F.col("event_type")).alias("event_type"), "announce_date", "ex_date",
+        "effective_date", F.col("ratio_value").cast("decimal(20,10)").alias("ratio_value"),
+        F.col("cash_value").cast("decimal(20,4)").alias("cash_value")).where(F.col("event_type") != UNKNOWN_TYPE)
+    version = ["ex_date", "effective_date", "ratio_value", "cash_value"]
+    versions = typed.groupBy("instrument_id", "event_type", "announce_date", *version).agg(
+        F.min(F.struct(*ARRIVAL)).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    undated = [F.when(F.col("announce_date").isNull(), F.col(name)).alias(f"_{name}") for name in ("ex_date", "effective_date")]
+    actions = versions.groupBy("instrument_id", "event_type", "announce_date", *undated).agg(
+        F.max_by(F.struct(*version), "_first").alias("_current"), F.max("_first").alias("_last"),
+        F.count(F.lit(1)).alias("versions"), F.sum("_rows").alias("deliveries"))
+    return actions.select("instrument_id", "event_type", "announce_date", "_current.*", "versions", "deliveries",
+                          F.when(F.col("versions") > 1, F.col("_last.requested_date")).alias("corrected_on"))

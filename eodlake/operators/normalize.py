@@ -156,11 +156,12 @@ def with_batch_ok(df: DataFrame) -> DataFrame:
     return df.withColumn("batch_ok", worst == 0)
 
 
-def normalize_price_feed(price_feed: DataFrame) -> DataFrame:
-    """One typed bar per delivered price row; repeated rows stay."""
-    typed = typed_frame(price_feed, PRICE_FIELDS, _from_columns(price_feed), ["response_id", "seq", "requested_date"])
+def normalize_price_feed(price_feed: DataFrame, extra: list = ()) -> DataFrame:
+    """One typed bar per delivered price row, with the feed's columns named in ``extra``; repeated rows stay."""
+    keep = ["response_id", "seq", "requested_date", *extra]
+    typed = typed_frame(price_feed, PRICE_FIELDS, _from_columns(price_feed), keep)
     return with_batch_ok(typed).select(
-        "response_id", "seq", "requested_date", *[f.name for f in PRICE_FIELDS], "error_count", "batch_ok")
+        *keep, *[f.name for f in PRICE_FIELDS], "error_count", "batch_ok")
 
 
 def normalize_index_feed(index_feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.dates import as_date, date_frame, explicit_dates
 from eodlake.operators import actions as A
-from eodlake.operators import adjust, backtest, calendar, features, instruments, ledger, normalize, prices, quality, returns
+from eodlake.operators import adjust, backtest, calendar, coverage, features, forecast, instruments, ledger, normalize, prices, quality, returns, studies
 from eodlake.plans.pipeline import Pipeline
 from eodlake.sources import feeds
 from eodlake.sources.store import Store
@@ -110,6 +110,14 @@ def recover_unmapped_prices(spark: SparkSession, folder: str) -> DataFrame:
     return prices.recover_unmapped_prices(typed, p.active())
 
 
+def price_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    p, typed = _typed_prices(spark, folder)
+    bars = p.store.replace("bar_days", coverage.bar_days(typed, p.active()))
+    last_bar = bars.agg(F.max("trade_date")).first()[0]
+    sessions = p.store.replace("sessions", coverage.numbered_sessions(p.calendar_records(), last_bar))
+    return coverage.price_gap_ranges(bars, p.active(), sessions)
+
+
 # -- instruments --------------------------------------------------------------------------------------
 
 def active_tradable_instruments(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,6 +197,12 @@ def corporate_action_catchup(spark: SparkSession, folder: str, start=None, end=N
     return Pipeline(spark, folder, store=store, publish=set()).corporate_action_catchup(start, end)
 
 
+def consolidate_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.consolidate_corporate_actions(normalize.normalize_action_feed(t.action_feed),
+                                           instruments.preferred_instrument_by_symbol(t.instrument_master))
+
+
 # -- stored bars ------------------------------------------------------------------------------------
 
 RAW_COLUMNS = ["response_id", "seq", "requested_date", "trade_date", "instrument_id", "market_code", "open", "high",
@@ -429,6 +443,31 @@ def momentum_quintile_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.momentum_quintile_backtest(universe, series, ret)
 
 
+def _series_and_index(spark: SparkSession, folder: str) -> tuple[Pipeline, DataFrame, DataFrame]:
+    p = Pipeline(spark, folder, publish=set())
+    series = p.store.replace("adjusted_close_series", p.adjusted_close_series())
+    return p, series, prices.ingest_index_daily(p.normalized_index(), p.run_ts)
+
+
+def corporate_action_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    p, series, index_rows = _series_and_index(spark, folder)
+    return studies.corporate_action_event_study(series, p.stored("action_events"), features.benchmark_return_20d(index_rows))
+
+
+def etf_tracking_error(spark: SparkSession, folder: str) -> DataFrame:
+    """ETFs as the latest instrument snapshot describes them, against the indexes that they name."""
+    p, series, index_rows = _series_and_index(spark, folder)
+    latest = p.feed("instrument_feed").agg(F.max("requested_date")).first()[0]
+    _, incoming, _ = p.instrument_sync(latest or SPAN_END)
+    return studies.etf_tracking_error(series, instruments.etf_metadata_rows(incoming), index_rows)
+
+
+def walk_forward_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    built = build_feature_snapshot(spark, folder)
+    p = Pipeline(spark, folder, publish=set())
+    return forecast.walk_forward_forecast(built, p.store.replace("adjusted_close_series", p.adjusted_close_series()))
+
+
 # -- ledger and readiness ---------------------------------------------------------------------------------
 
 def latest_runs_by_job_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,6 +513,16 @@ def discover_dates(t: Tables, end, start=None, include_research_ready=False, inc
         return weekdays.select("trade_date", F.lit("all").alias("reason"))
 
 
+def stale_build_dates(spark: SparkSession, folder: str, dates=None) -> DataFrame:
+    """Dates to build again, out of the given ones or of all that the run ledger names."""
+    p = Pipeline(spark, folder, publish=set())
+    typed = p.store.replace("received_bars", normalize.normalize_price_feed(p.feed("price_feed"), ["received_at"]))
+    built = coverage.built_dates(p.stored("run_ledger"))
+    if dates is not None:
+        built = built.join(explicit_dates(spark, dates), "trade_date", "left_semi")
+    return coverage.stale_build_dates(typed, p.active(), p.stored("action_events"), built, p.stored("ready_status"))
+
+
 def weekday_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The generated weekday calendar over the days the calendar feed was requested for."""
     bounds = Tables(spark, folder).calendar_feed.agg(F.min("requested_date").alias("a"),
