@@ -2,7 +2,8 @@
 
 MinHash compares sets of like sizes. So items are partitioned by size, and for each partition documents are
 read in overlapping windows about as long as its items: an item that a document contains then resembles one
-window. Shared minima name candidates, and the full shingle sets decide.
+window. Shared minima name candidates, and the full shingle sets decide. Minima say little about an item of a few
+shingles, so those that must be there in full are looked up by their first one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from eodlake.llm.texts import blocks, shingles
+from eodlake.llm.texts import blocks, shingles, words
 
 PERMUTATIONS = 48
 #: Items searched at once; more take further passes over the documents.
@@ -31,11 +32,22 @@ class ItemIndex:
         draw = np.random.default_rng(5)
         self.factors = draw.integers(0, 2**32, PERMUTATIONS, np.uint32) | np.uint32(1)
         self.shifts = draw.integers(0, 2**32, PERMUTATIONS, np.uint32)
-        hashes, bounds = shingles(pa.array(items["text"].to_pylist(), pa.string()), width)
+        texts = pa.array(items["text"].to_pylist(), pa.string())
+        hashes, bounds = shingles(texts, width)
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        sizes, lengths = np.diff(bounds), np.diff(words(texts)[1])
+        #: Sorted hashes of runs of so many words, and the item of each, for items that are looked up exactly.
+        self.runs = {}
+        whole = (lengths >= width) & (100 * (sizes - 1) < percent * sizes)
+        for count in range(1, width + 1):
+            members = np.flatnonzero(whole if count == width else lengths == count)
+            if len(members):
+                runs, first = shingles(texts.take(pa.array(members)), count)
+                order = np.argsort(runs[first[:-1]], kind="stable")
+                self.runs[count] = runs[first[:-1]][order], members[order]
         by_size: dict[int, list[int]] = {}
-        for item, size in enumerate(np.diff(bounds)):
-            if size:
+        for item, size in enumerate(sizes):
+            if lengths[item] >= width and not whole[item]:
                 by_size.setdefault(max(SMALLEST, 1 << int(size - 1).bit_length()), []).append(item)
         self.partitions = {}
         for size, members in sorted(by_size.items()):
@@ -53,21 +65,15 @@ class ItemIndex:
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """(text, item, share of the item's shingles in the text) for each item that a text contains."""
         hashes, bounds = shingles(texts, self.width)
-        if not len(hashes) or not self.partitions:
+        if not len(hashes):
             return []
-        # Minima over steps of half the smallest size; those of longer steps follow from them.
-        step = SMALLEST // 2
-        starts, text = _every(bounds, step)
-        values = short(hashes)
-        minima = np.stack([np.minimum.reduceat(self._permute(values, k), starts) for k in range(PERMUTATIONS)])
-        found: set[tuple[int, int]] = set()
-        for size in range(SMALLEST.bit_length() - 1, max(self.partitions).bit_length()):
-            if 1 << size in self.partitions:
-                found |= self._candidates(1 << size, minima, text)
-            first = np.searchsorted(text, np.arange(len(texts) + 1))
-            starts, text = _every(first, 2)
-            minima = np.minimum.reduceat(minima, starts, axis=1)
+        found = self._resembling(hashes, bounds, len(texts)) if self.partitions else set()
         confirmed = []
+        for count, (keys, members) in self.runs.items():
+            if count == self.width:
+                found |= _holders(hashes, bounds, keys, members)
+            else:
+                confirmed += [(i, item, 1.0) for i, item in _holders(*shingles(texts, count), keys, members)]
         document, row = np.zeros(0, np.uint64), -1
         for i, item in sorted(found):
             if i != row:
@@ -79,6 +85,22 @@ class ItemIndex:
                 confirmed.append((i, item, shared / len(wanted)))
         return confirmed
 
+    def _resembling(self, hashes: np.ndarray, bounds: np.ndarray, count: int) -> set[tuple[int, int]]:
+        """Pairs of a text and an item that share a minimum in some window about as long as the item."""
+        # Minima over steps of half the smallest size; those of longer steps follow from them.
+        step = SMALLEST // 2
+        starts, text = _every(bounds, step)
+        values = short(hashes)
+        minima = np.stack([np.minimum.reduceat(self._permute(values, k), starts) for k in range(PERMUTATIONS)])
+        found: set[tuple[int, int]] = set()
+        for size in range(SMALLEST.bit_length() - 1, max(self.partitions).bit_length()):
+            if 1 << size in self.partitions:
+                found |= self._candidates(1 << size, minima, text)
+            first = np.searchsorted(text, np.arange(count + 1))
+            starts, text = _every(first, 2)
+            minima = np.minimum.reduceat(minima, starts, axis=1)
+        return found
+
     def _candidates(self, size: int, minima: np.ndarray, text: np.ndarray) -> set[tuple[int, int]]:
         """Pairs that share a minimum in a window of three steps, which holds any run of `size` shingles."""
         keys, members, seen = self.partitions[size]
@@ -96,6 +118,17 @@ class ItemIndex:
         return pairs
 
 
+def _holders(hashes: np.ndarray, bounds: np.ndarray, keys: np.ndarray, members: np.ndarray) -> set[tuple[int, int]]:
+    """Pairs of a text and an item whose key is among the text's hashes; keys are sorted."""
+    first = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    hits = np.flatnonzero(keys[first] == hashes)
+    text = np.searchsorted(bounds, hits, "right") - 1
+    pairs = set()
+    for i, place in np.unique(np.stack([text, first[hits]], 1), axis=0).tolist():
+        pairs.update((i, int(item)) for item in members[place:np.searchsorted(keys, keys[place], "right")])
+    return pairs
+
+
 def short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
@@ -120,7 +153,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     """Pairs of a document and an item of whose `width`-word shingles it has percent / 100 or more.
 
     Returns doc_id, item_id and containment, a row for each such pair of rows. An item with fewer words than
-    `width` matches a document of just these words. Null and blank texts contain nothing and are in nothing.
+    `width` is in every document that has these words in a row. Null and blank texts contain nothing and are in nothing.
     Other columns are ignored.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()

@@ -150,6 +150,24 @@ def test_contained_items_are_those_of_full_sets(spark, docs, texts):
     assert without_items(docs, table.limit(0)).count() == len(texts)
 
 
+def test_very_short_items_are_found_anywhere(spark):
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(6000)]
+    draw.shuffle(words)
+    texts = {i: " ".join(words[i * 300:i * 300 + 300]) for i in range(20)} | {20: "", 21: None, 22: "w1", 23: f"{words[0]} {words[1]}"}
+    items = [" ".join(words[at:at + size]) for size in range(1, 11) for at in (0, 290, *draw.sample(range(5990), 60))]
+    items += [items[0], f"{words[0]} {words[2]}", f"{words[0]} {words[1]} {words[2]} {words[3]} {words[4]} {words[6]}", "w1 w1"]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in contained_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()]
+    sets = {(i, width): shingle_set(text, width) for i, text in texts.items() for width in range(1, 6)}
+    wanted = set()
+    for j, item in enumerate(items):
+        width = min(5, len(item.split()))
+        parts = shingle_set(item, width)
+        wanted |= {(i, j) for i in texts if 100 * len(parts & sets[i, width]) >= 80 * len(parts)}
+    assert len(found) == len(set(found)) and set(found) == wanted and len(wanted) > 550
+
+
 def test_fingerprints(docs, texts):
     found = {r.doc_id: r for r in edit_fingerprints.fingerprints(docs).collect()}
     ids = sorted(texts, reverse=True)
