@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.dates import as_date, date_frame, explicit_dates
 from eodlake.operators import actions as A
-from eodlake.operators import adjust, backtest, calendar, coverage, features, forecast, instruments, ledger, normalize, prices, quality, returns, studies
+from eodlake.operators import adjust, backtest, calendar, coverage, features, forecast, instruments, ledger, normalize, peers, prices, quality, returns, studies
 from eodlake.plans.pipeline import Pipeline
 from eodlake.sources import feeds
 from eodlake.sources.store import Store
@@ -462,6 +462,11 @@ def etf_tracking_error(spark: SparkSession, folder: str) -> DataFrame:
     return studies.etf_tracking_error(series, instruments.etf_metadata_rows(incoming), index_rows)
 
 
+def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder, publish=set())
+    return peers.correlated_peers(p.store.replace("adjusted_close_series", p.adjusted_close_series()))
+
+
 def walk_forward_forecast(spark: SparkSession, folder: str) -> DataFrame:
     built = build_feature_snapshot(spark, folder)
     p = Pipeline(spark, folder, publish=set())

@@ -52,6 +52,24 @@ def test_price_bar_stream_restarts_to_the_batch_result(spark):
         rows_of([r.asDict() for r in want.collect()], cols, 6)
 
 
+def test_price_bar_stream_goes_on(spark):
+    folder = data_folder("sf0.001")
+    store = Store(spark)
+    stream = stream_prices.price_feed_stream(spark, folder, pattern="price_feed.parquet")
+    query = stream_prices.start_price_bar_stream(stream, store, store.path("_checkpoint"), available_now=False)
+    running = spark.streams.active
+    try:
+        for each in running:
+            each.processAllAvailable()
+        assert query.isActive and len(running) == 2
+    finally:
+        for each in running:
+            each.stop()
+    typed = normalize_price_feed(read_table(spark, folder, "price_feed"))
+    assert stream_prices.maintained_bars(store).count() == latest_price_bar(typed).count()
+    assert spark.read.parquet(store.path(stream_prices.QUARANTINE)).count() == typed.where("error_count > 0").count() > 0
+
+
 def test_action_event_stream_equals_the_batch_sync(spark):
     folder = data_folder("sf0.01")
     streamed = jobs.stream_action_events(spark, folder)

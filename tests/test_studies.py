@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from eodlake.operators import actions, coverage, forecast, studies
+from eodlake.operators import actions, coverage, forecast, peers, studies
 from tests.test_research import MASTER, close_to, day
 
 BARS = ("response_id long, seq int, received_at timestamp, trade_date date, symbol string, market_code string, asset_type string, "
@@ -191,3 +191,27 @@ def test_forecasts_use_only_what_was_known(spark):
                     assert row.trained_on == len(train) and close_to(row.outcome, later.get((n, i), [None])[0])
                     assert abs(row.forecast - (y.mean() + (np.array(places[n, i]) - x.mean(0)) @ weights)) < 1e-9
     assert len(found) == wanted > 300
+
+
+@pytest.mark.parametrize("block", [4, 512])
+def test_peers_are_the_best_of_all_pairs(spark, block):
+    draw = random.Random(11)
+    series = _series(draw, range(1, 15), 90)
+    series[20] = {n: 50.0 for n in range(90)}                                  # never varies
+    series[21] = {n: 50.0 + (n == 3) for n in range(90)}                       # hardly ever
+    series[22], series[23] = dict(series[1]), {n: 3 * c for n, c in series[1].items()}  # as good as the same
+    series[24] = {n: 50.0 + n % 7 for n in range(40)}                          # too short
+    found = {(r.instrument_id, r.peer_rank): r for r in peers.correlated_peers(_frame(spark, series), 5, 55, block).collect()}
+    moves = {i: {n: own for n, (own, _) in _moves(closes, dict.fromkeys(closes, 1.0)).items()} for i, closes in series.items()}
+    wanted = {}
+    for i in series:
+        ranked = []
+        for j in series:
+            both = sorted(set(moves[i]) & set(moves[j]))
+            one, other = [moves[i][n] for n in both], [moves[j][n] for n in both]
+            if i != j and len(both) >= 55 and len(set(one)) > 1 and len(set(other)) > 1:
+                ranked.append((-round(statistics.correlation(one, other), 10) + 0.0, j, len(both)))
+        wanted |= {(i, rank): row for rank, row in enumerate(sorted(ranked)[:5], 1)}
+    assert set(found) == set(wanted) and len(wanted) > 60
+    for key, (negative, peer, days) in wanted.items():
+        assert found[key].peer_id == peer and found[key].shared_days == days and abs(found[key].correlation + negative) < 1e-9
