@@ -1,5 +1,6 @@
 """Streams survive restarts and micro-batching and end equal to the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from eodlake.operators.prices import latest_price_bar
 from eodlake.operators.normalize import normalize_price_feed
 from eodlake.plans import jobs
 from eodlake.sources.store import Store
-from eodlake.sources.tables import read_table
+from eodlake.sources.tables import SCHEMAS, read_table
 from eodlake.streaming import prices as stream_prices
 from tests.compare import rows_of
 from tests.conftest import data_folder
@@ -77,3 +78,19 @@ def test_action_event_stream_equals_the_batch_sync(spark):
     cols = batch.columns
     assert rows_of([r.asDict() for r in streamed.collect()], cols, 6) == \
         rows_of([r.asDict() for r in batch.collect()], cols, 6)
+
+
+def _write_tables(spark, **tables) -> str:
+    """A folder with the given rows, two files a table, and all other tables empty."""
+    folder = tempfile.mkdtemp(prefix="stream-tables-", dir="/tmp")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(tables.get(name, []), schema).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_action_event_stream_reads_a_table_of_several_files(spark):
+    day, now = dt.date(2025, 3, 3), dt.datetime(2025, 3, 3)
+    master = [(n, f"00000{n}", "made up", "KOSPI", "COMMON", "ACTIVE", True, "KRW", None, None, now) for n in (1, 2)]
+    feed = [(n, day + dt.timedelta(n), now, f'[{{"symbol": "00000{n}", "event_type": "SPLIT", "ratio": 2}}]') for n in (1, 2)]  # made up
+    folder = _write_tables(spark, instrument_master=master, action_feed=feed)
+    assert sorted((r.instrument_id, r.change) for r in jobs.stream_action_events(spark, folder).collect()) == [(1, "inserted"), (2, "inserted")]
