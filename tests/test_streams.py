@@ -94,3 +94,11 @@ def test_action_event_stream_reads_a_table_of_several_files(spark):
     feed = [(n, day + dt.timedelta(n), now, f'[{{"symbol": "00000{n}", "event_type": "SPLIT", "ratio": 2}}]') for n in (1, 2)]  # made up
     folder = _write_tables(spark, instrument_master=master, action_feed=feed)
     assert sorted((r.instrument_id, r.change) for r in jobs.stream_action_events(spark, folder).collect()) == [(1, "inserted"), (2, "inserted")]
+
+
+def test_price_bar_stream_reads_a_table_of_several_files(spark):
+    day, now = dt.date(2025, 3, 3), dt.datetime(2025, 3, 3)
+    feed = [(n, 0, day, now, "20250303", "000001", "KOSPI", None, "10", "12", "9", close, "5", None, None, None)
+            for n, close in ((1, "10"), (2, "11"))]  # made up
+    bars = jobs.stream_price_bars(spark, _write_tables(spark, price_feed=feed)).collect()
+    assert [(r.symbol, r.close, r.deliveries) for r in bars] == [("000001", 11.0, 2)]
