@@ -215,3 +215,14 @@ def test_peers_are_the_best_of_all_pairs(spark, block):
     assert set(found) == set(wanted) and len(wanted) > 60
     for key, (negative, peer, days) in wanted.items():
         assert found[key].peer_id == peer and found[key].shared_days == days and abs(found[key].correlation + negative) < 1e-9
+
+
+def test_more_instruments_are_not_sent_more_often():
+    assert peers.block_count(4_000) == peers.block_count(40_000) == peers.block_count(240_000)
+
+
+def test_peers_found_part_by_part_are_those_of_all_at_once(spark, monkeypatch):
+    series = _frame(spark, _series(random.Random(5), range(1, 15), 90))
+    at_once = sorted(peers.correlated_peers(series, 5, 55).select("instrument_id", "peer_rank", "peer_id").collect())
+    monkeypatch.setattr(peers, "AT_ONCE", 3)
+    assert sorted(peers.correlated_peers(series, 5, 55).select("instrument_id", "peer_rank", "peer_id").collect()) == at_once
