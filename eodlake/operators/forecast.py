@@ -64,13 +64,24 @@ def monthly_models(rows: DataFrame) -> DataFrame:
     return summed.mapInPandas(_solve, "_month date, trained_on long, _weights array<double>")
 
 
+def forecast_rows(features: DataFrame, series: DataFrame) -> DataFrame:
+    """Every member's ranked features of each date with what came of them, from a feature snapshot and adjusted closes.
+
+    The closes may begin with the first snapshot date, as outcomes look only ahead.
+    """
+    return ranked_features(features).join(outcomes(series), ["snapshot_date", "instrument_id"], "left")
+
+
 def walk_forward_forecast(features: DataFrame, series: DataFrame) -> DataFrame:
+    return forecasts(forecast_rows(features, series))
+
+
+def forecasts(rows: DataFrame) -> DataFrame:
     """Forecast of every member's next 20-row return, next to the outcome where it is known by now.
 
-    ``features`` is a feature snapshot and ``series`` the adjusted closes. Months before the first known outcome have
-    no model, and so no rows.
+    ``rows`` is :func:`forecast_rows`, best stored, as it is read for the models and again for the forecasts. Months
+    before the first known outcome have no model, and so no rows.
     """
-    rows = ranked_features(features).join(outcomes(series), ["snapshot_date", "instrument_id"], "left")
     models = F.broadcast(monthly_models(rows))
     forecast = F.col("_weights")[0]
     for place, name in enumerate(INPUTS, 1):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eodlake.operators import backtest, features, instruments, prices, returns
+from eodlake.plans import jobs
+from tests.conftest import data_folder
 
 START = dt.date(2025, 1, 1)
 EVENTS = "instrument_id long, event_type string, ex_date date, effective_date date, ratio_value decimal(20,10), cash_value decimal(20,4)"
@@ -162,3 +164,10 @@ def test_damaged_keys_are_repaired(spark):
         spark.createDataFrame(rows, BARS), master).collect()}
     assert found == {0: (1, "recovered", True), 1: (1, "recovered", True), 2: (1, "recovered", False), 4: (None, "ambiguous", False),
                      5: (None, "unknown", False), 6: (None, "unknown", False), 8: (None, "unknown", False)}
+
+
+def test_forecasts_resolve_the_price_deliveries_once(spark, monkeypatch):
+    calls, resolve = [], prices.latest_price_bar
+    monkeypatch.setattr(prices, "latest_price_bar", lambda *args, **options: calls.append(args) or resolve(*args, **options))
+    jobs.walk_forward_forecast(spark, data_folder("sf0.001"))
+    assert len(calls) == 1
