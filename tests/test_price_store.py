@@ -36,3 +36,9 @@ def test_rewrite_replaces_only_rewritten_pairs(spark):
         rows_of([r.asDict() for r in expected.select(*cols).collect()], cols, 6)
     months = {(r["year"], r["month"]) for r in got.select("year", "month").distinct().collect()}
     assert all(len(m) == 2 for _, m in months)
+
+
+def test_failed_batches_are_marked_without_moving_the_typed_rows(spark):
+    typed = spark.createDataFrame([(1, 0, 0), (1, 1, 2), (2, 0, 0), (2, 0, 0), (3, 0, 1)], "response_id long, seq int, error_count int")
+    marked = normalize.mark_failed_batches(typed, normalize.failed_batches(typed))
+    assert sorted(marked.collect()) == sorted(normalize.with_batch_ok(typed).collect())
